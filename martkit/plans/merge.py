@@ -58,12 +58,12 @@ class MergeRun:
     """One merge over a table folder: outcomes, applied requests and next states, built lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, mode: str = "intended",
-                 stamp: Stamp | None = None):
+                 stamp: Stamp | None = None, requests: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.mode = mode
         self.tables = _tables(spark, tables_dir)
-        self.requests = _requests(spark, tables_dir)
+        self.requests = requests if requests is not None else _requests(spark, tables_dir)
         self.stamp = stamp or Stamp(run_time(self.tables, self.requests))
         self.outcomes = M.request_outcomes(self.requests, self.tables["sales_person"],
                                            self.tables["business_entity_address"])
@@ -83,31 +83,37 @@ class MergeRun:
 
 
 def merge_sales_people(spark: SparkSession, tables_dir: str, mode: str = "intended") -> DataFrame:
-    """Validate, merge and publish all seven tables or none; return every request's outcome.
+    """Validate, merge and publish all seven tables or none; return every request's outcome."""
+    run = MergeRun(spark, tables_dir, mode)
+    folder = job_folder(spark, "merge_sales_people", run.run_id)
+    return publish_merge(run, folder)
+
+
+def publish_merge(run: MergeRun, folder: str) -> DataFrame:
+    """Write a merge run's outcomes, quarantine, seven next states and audit, then publish.
 
     The outcomes are written first and the next states are built from the
     written copy, so every table of the run sees the same applied set.
     Rejected requests are kept in a quarantine table with their outcome.
+    Publishing stops with ``DanglingReferencesError`` when a written table
+    references a row that does not exist.
     """
-    run = MergeRun(spark, tables_dir, mode)
-    folder = job_folder(spark, "merge_sales_people", run.run_id)
+    spark = run.spark
 
     def outcomes() -> DataFrame:
         return spark.read.parquet(f"{folder}/request_outcomes")
 
-    def applied() -> DataFrame:
-        return M.applied_requests(outcomes())
+    cache: dict[str, dict[str, DataFrame]] = {}
 
     def state(name: str):
         def build() -> DataFrame:
-            if "_states" not in cache:
-                cache["_states"] = M.merge_tables(run.tables, applied(), run.stamp,
-                                                  max_address_id(run.tables["address"]), mode)
-            return cache["_states"][name]
+            if "states" not in cache:
+                cache["states"] = M.merge_tables(run.tables, M.applied_requests(outcomes()),
+                                                 run.stamp, max_address_id(run.tables["address"]),
+                                                 run.mode)
+            return cache["states"][name]
         return build
 
-    cache: dict[str, dict[str, DataFrame]] = {}
-
     def check(paths: dict[str, str]) -> None:
         written = {n: spark.read.parquet(paths[n]) for n in MERGE_TABLES}
         bad = [r for r in M.dangling_references(written).collect() if r["violations"] > 0]
@@ -138,15 +144,16 @@ def published_state(spark: SparkSession, tables_dir: str, name: str,
 
 def _audit(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame],
            stamp: Stamp) -> DataFrame:
-    parts = []
-    for name in MERGE_TABLES:
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(
-            F.count(F.lit(1)).alias("rows_after"),
-            F.count_if(F.col("ModifiedDate") == stamp.time_col()).alias("stamped_rows"))
-        parts.append(b.join(a, how="inner").select(
-            F.lit(name).alias("table_name"), "rows_before", "rows_after", "stamped_rows"))
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    """Rows before and after, and rows carrying the run's stamp, per rewritten table."""
+    counts_before = reduce(lambda x, y: x.unionByName(y), [
+        before[n].agg(F.count(F.lit(1)).alias("rows_before"))
+        .select(F.lit(n).alias("table_name"), "rows_before") for n in MERGE_TABLES])
+    counts_after = reduce(lambda x, y: x.unionByName(y), [
+        after[n].agg(F.count(F.lit(1)).alias("rows_after"),
+                     F.count_if(F.col("ModifiedDate") == stamp.time_col()).alias("stamped_rows"))
+        .select(F.lit(n).alias("table_name"), "rows_after", "stamped_rows") for n in MERGE_TABLES])
+    return counts_before.join(counts_after, "table_name").select(
+        "table_name", "rows_before", "rows_after", "stamped_rows")
 
 
 # --------------------------------------------------------------------------- one table each
