@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 # end, so a trailing newline does not pass the way it would with ``$``.
 DIGITS_ONLY = r"^[0-9]+\z"
 
-# An optionally signed run of ASCII digits, surrounded by white space.
-SIGNED_INTEGER = r"^\s*([+-]?[0-9]+)\s*\z"
-
 # A date written exactly as four-digit year, two-digit month and day.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -52,9 +49,14 @@ def clean_count(c: Column | str) -> Column:
 
 
 def signed_count(c: Column | str) -> Column:
-    """Read text as a possibly signed, space-padded 64-bit integer; NULL when it is not one."""
-    digits = F.regexp_extract(_col(c), SIGNED_INTEGER, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Read text as a possibly signed, white-space-padded 64-bit integer; NULL when it is not one.
+
+    Spark's string-to-bigint cast already trims surrounding white space,
+    accepts one leading sign and ASCII digits only, and rejects fractions,
+    exponents, separators and overflow, so ``try_cast`` states the rule
+    without a regular expression.
+    """
+    return _col(c).try_cast("bigint")
 
 
 def is_active(*cols: Column | str) -> Column:

@@ -43,6 +43,33 @@ def shared_address_entities(links: DataFrame) -> DataFrame:
     return links.join(shared, "AddressID", "left_semi").select("BusinessEntityID").distinct()
 
 
+def id_roles(requests: DataFrame, sales_person: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per id: is it a salesperson, how many requests name it as source, is it
+    some request's survivor, does it share an address with another entity.
+
+    Built as one union and one aggregation, so validating requests costs two
+    joins against it whatever the number of rules.
+    """
+    def role(df: DataFrame, col: str, known=0, sources=0, target=False, shared=False):
+        return df.filter(F.col(col).isNotNull()).select(
+            F.col(col).alias("_id"), F.lit(known).alias("_known"),
+            F.lit(sources).alias("_sources"), F.lit(target).alias("_target"),
+            F.lit(shared).alias("_shared"))
+
+    parts = [
+        role(sales_person, "BusinessEntityID", known=1),
+        role(requests, "from_id", sources=1),
+        role(requests, "to_id", target=True),
+        role(shared_address_entities(links), "BusinessEntityID", shared=True),
+    ]
+    roles = parts[0]
+    for p in parts[1:]:
+        roles = roles.unionByName(p)
+    return roles.groupBy("_id").agg(
+        (F.max("_known") > 0).alias("known"), F.sum("_sources").alias("sources"),
+        F.max("_target").alias("target"), F.max("_shared").alias("shared"))
+
+
 def request_outcomes(requests: DataFrame, sales_person: DataFrame, links: DataFrame) -> DataFrame:
     """Every request row with the first outcome that applies to it.
 
@@ -51,30 +78,21 @@ def request_outcomes(requests: DataFrame, sales_person: DataFrame, links: DataFr
     someone's survivor or the survivor someone's source), a source sharing
     an address with another entity.  Anything else is applied.
     """
-    known = sales_person.select(F.col("BusinessEntityID").alias("_id"))
-    from_n = (requests.filter(F.col("from_id").isNotNull()).groupBy("from_id")
-              .agg(F.count(F.lit(1)).alias("_from_n")))
-    as_target = _flag(requests.filter(F.col("to_id").isNotNull())
-                      .select(F.col("to_id").alias("_t")), "_is_target")
-    as_source = _flag(requests.filter(F.col("from_id").isNotNull())
-                      .select(F.col("from_id").alias("_s")), "_is_source")
-    shared = _flag(shared_address_entities(links).select(F.col("BusinessEntityID").alias("_e")),
-                   "_shared")
-    from_known = _flag(known, "_from_known").withColumnRenamed("_id", "_fk")
-    to_known = _flag(known, "_to_known").withColumnRenamed("_id", "_tk")
-    r = (requests
-         .join(from_known, F.col("from_id") == F.col("_fk"), "left")
-         .join(to_known, F.col("to_id") == F.col("_tk"), "left")
-         .join(from_n, "from_id", "left")
-         .join(as_target, F.col("from_id") == F.col("_t"), "left")
-         .join(as_source, F.col("to_id") == F.col("_s"), "left")
-         .join(shared, F.col("from_id") == F.col("_e"), "left"))
+    roles = id_roles(requests, sales_person, links)
+    src = roles.select(F.col("_id").alias("_f"), F.col("known").alias("_f_known"),
+                       F.col("sources").alias("_f_sources"), F.col("target").alias("_f_target"),
+                       F.col("shared").alias("_f_shared"))
+    dst = roles.select(F.col("_id").alias("_t"), F.col("known").alias("_t_known"),
+                       F.col("sources").alias("_t_sources"))
+    r = (requests.join(src, F.col("from_id") == F.col("_f"), "left")
+         .join(dst, F.col("to_id") == F.col("_t"), "left"))
     outcome = (F.when(F.col("from_id").isNull() | F.col("to_id").isNull(), "null_id")
                .when(F.col("from_id") == F.col("to_id"), "self_merge")
-               .when(F.col("_from_known").isNull() | F.col("_to_known").isNull(), "unknown_id")
-               .when(F.col("_from_n") > 1, "repeated_source")
-               .when(F.col("_is_target").isNotNull() | F.col("_is_source").isNotNull(), "chain")
-               .when(F.col("_shared").isNotNull(), "shared_address")
+               .when(~F.coalesce("_f_known", F.lit(False)) | ~F.coalesce("_t_known", F.lit(False)),
+                     "unknown_id")
+               .when(F.col("_f_sources") > 1, "repeated_source")
+               .when(F.coalesce("_f_target", F.lit(False)) | (F.col("_t_sources") > 0), "chain")
+               .when(F.coalesce("_f_shared", F.lit(False)), "shared_address")
                .otherwise("applied"))
     return r.select(*requests.columns, outcome.alias("outcome"))
 

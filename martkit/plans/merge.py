@@ -84,9 +84,17 @@ class MergeRun:
 
 def merge_sales_people(spark: SparkSession, tables_dir: str, mode: str = "intended") -> DataFrame:
     """Validate, merge and publish all seven tables or none; return every request's outcome."""
+    run, folder = published_run(spark, tables_dir, mode)
+    return read_published(spark, folder, "request_outcomes").select(*OUTCOME_COLUMNS)
+
+
+def published_run(spark: SparkSession, tables_dir: str,
+                  mode: str = "intended") -> tuple[MergeRun, str]:
+    """Run the merge job (or find its complete run) and return the run and its folder."""
     run = MergeRun(spark, tables_dir, mode)
     folder = job_folder(spark, "merge_sales_people", run.run_id)
-    return publish_merge(run, folder)
+    publish_merge(run, folder)
+    return run, folder
 
 
 def publish_merge(run: MergeRun, folder: str) -> DataFrame:
@@ -137,9 +145,8 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
 def published_state(spark: SparkSession, tables_dir: str, name: str,
                     mode: str = "intended") -> DataFrame:
     """Run (or reuse) the merge job and read one table of its published run."""
-    run = MergeRun(spark, tables_dir, mode)
-    merge_sales_people(spark, tables_dir, mode)
-    return read_published(spark, job_folder(spark, "merge_sales_people", run.run_id), name)
+    _, folder = published_run(spark, tables_dir, mode)
+    return read_published(spark, folder, name)
 
 
 def _audit(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame],
@@ -250,10 +257,7 @@ def merge_dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merge_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before, after and stamped per table, as recorded with the published run."""
-    run = MergeRun(spark, tables_dir)
-    merge_sales_people(spark, tables_dir)
-    return read_published(spark, job_folder(spark, "merge_sales_people", run.run_id),
-                          "run_audit")
+    return published_state(spark, tables_dir, "run_audit")
 
 
 def territory_history_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from martkit.functions import cleaning as C
 from martkit.functions.sql import register_functions
 from martkit.operators import reporting as R
-from martkit.sources.storage import job_folder, publish_run, read_published, write_table
+from martkit.sources.storage import (
+    is_published,
+    job_folder,
+    mark_published,
+    publish_run,
+    read_published,
+    write_table,
+)
 from martkit.sources.tables import (
     COUNT_COLUMNS,
     REPORTING_REQUIRED,
@@ -487,33 +494,26 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three unfiltered reports as Parquet and as CSV with a header; count rows written.
 
-    Both formats of all three reports go into one run folder that is only
-    published when complete, so earlier exports are replaced all at once.
+    Each report is computed once and saved as Parquet; the CSV copy is
+    written from the saved Parquet.  Both formats of all three reports go
+    into one run folder that is only published when complete, so earlier
+    exports are replaced all at once.
     """
     folder = job_folder(spark, "report_export", _run_id(tables_dir))
-    reports = {lvl: _report(spark, tables_dir, lvl) for lvl in R.LEVELS}
-    if not _export_published(spark, folder):
-        for lvl, df in reports.items():
-            frame = df.select([F.col(c).cast("string").alias(c) if c == R.RATIO
-                               or c == "population_senior_percentage" else F.col(c)
-                               for c in df.columns])
-            write_table(df, f"{folder}/parquet/report_{lvl}")
-            write_table(frame, f"{folder}/csv/report_{lvl}", fmt="csv", header="true",
+    if not is_published(spark, folder):
+        for lvl in R.LEVELS:
+            write_table(_report(spark, tables_dir, lvl), f"{folder}/parquet/report_{lvl}")
+            saved = spark.read.parquet(f"{folder}/parquet/report_{lvl}")
+            write_table(saved, f"{folder}/csv/report_{lvl}", fmt="csv", header="true",
                         emptyValue="", nullValue="")
-        publish_run(spark, folder, {})
+        mark_published(spark, folder, [f"report_{lvl}" for lvl in R.LEVELS])
     parts = []
     for lvl in R.LEVELS:
         pq = spark.read.parquet(f"{folder}/parquet/report_{lvl}")
-        csv = (spark.read.option("header", True).option("inferSchema", False)
-               .csv(f"{folder}/csv/report_{lvl}"))
+        csv = spark.read.option("header", True).schema(pq.schema).csv(
+            f"{folder}/csv/report_{lvl}")
         for fmt, df in (("parquet", pq), ("csv", csv)):
             parts.append(df.agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(lvl).alias("aggregate_level"), F.lit(fmt).alias("file_format"),
                 "rows_written"))
     return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _export_published(spark: SparkSession, folder: str) -> bool:
-    from martkit.sources.storage import is_published
-
-    return is_published(spark, folder)
