@@ -37,7 +37,8 @@ def outliers(days: DataFrame, threshold: float = 3.0) -> DataFrame:
     return (days.select("location_key", "date", "day_confirmed",
                         F.avg(x).over(w).alias("_mean"), F.stddev_pop(x).over(w).alias("_sd"))
             .filter(F.col("_sd") > 0)
-            .withColumn("z_score", (F.col("day_confirmed") - F.col("_mean")) / F.col("_sd"))
+            .withColumn("z_score", F.try_divide(F.col("day_confirmed") - F.col("_mean"),
+                                                F.col("_sd")))
             .filter(F.col("z_score") > threshold)
             .select("location_key", "date", "day_confirmed", "z_score"))
 
@@ -57,15 +58,20 @@ def quantiles(days: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def correlation(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
-    """Pearson correlation per group; NULL below 3 pairs or when either side is constant."""
+    """Pearson correlation per group; NULL below 3 pairs or when either side is constant.
+
+    Built from population moments with ``try_divide``: the built-in
+    ``corr`` raises a division-by-zero error under ANSI mode for a group
+    with a single pair.
+    """
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    flat = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
-    return (pairs.groupBy(group)
-            .agg(F.count(F.lit(1)).alias("pairs"), F.corr(xd, yd).alias("_r"),
-                 flat.alias("_flat"))
-            .select(group, "pairs",
-                    F.when((F.col("pairs") >= 3) & ~F.col("_flat"), F.col("_r"))
-                    .alias("correlation")))
+    agg = pairs.groupBy(group).agg(
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop(xd, yd).alias("_cxy"),
+        F.var_pop(xd).alias("_vx"), F.var_pop(yd).alias("_vy"),
+        ((F.min(x) == F.max(x)) | (F.min(y) == F.max(y))).alias("_flat"))
+    r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return agg.select(group, "pairs",
+                      F.when((F.col("pairs") >= 3) & ~F.col("_flat"), r).alias("correlation"))
 
 
 def linear_fit(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
@@ -83,9 +89,9 @@ def linear_fit(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
         F.covar_pop(xd, yd).alias("_cxy"),
         (F.min(x) == F.max(x)).alias("_xflat"), (F.min(y) == F.max(y)).alias("_yflat"))
     fit = (F.col("pairs") >= 2) & ~F.col("_xflat")
-    slope = F.when(fit, F.col("_cxy") / F.col("_vx"))
+    slope = F.when(fit, F.try_divide(F.col("_cxy"), F.col("_vx")))
     r2 = F.when(fit & ~F.col("_yflat"),
-                (F.col("_cxy") * F.col("_cxy")) / (F.col("_vx") * F.col("_vy")))
+                F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy")))
     return agg.select(
         group, "pairs", slope.alias("slope"),
         F.when(fit, F.col("_my") - slope * F.col("_mx")).otherwise(F.col("_my"))
