@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from martkit.plans import reporting_sql as R
-from martkit.plans.merge_sql import MERGE_SALES_PEOPLE
+from martkit.plans import reporting_sql
+from martkit.plans import merge_sql
 
-STREAM_DAILY_FACT_SINK = R.DAILY_FACT
+STREAM_DAILY_FACT_SINK = reporting_sql.DAILY_FACT
 
 STREAM_LOCATION_TOTALS = "\nUNION ALL\n".join(
     f"SELECT '{lvl}' AS aggregate_level, location_key, new_confirmed_sum, new_deceased_sum, "
     f"new_tested_sum, deceased_percentage_over_confirmed FROM ({sql})"
-    for lvl, sql in (("country", R.SUMMARY_COUNTRY), ("state", R.SUMMARY_STATE),
-                     ("county", R.SUMMARY_COUNTY)))
+    for lvl, sql in (("country", reporting_sql.SUMMARY_COUNTRY), ("state", reporting_sql.SUMMARY_STATE),
+                     ("county", reporting_sql.SUMMARY_COUNTY)))
 
-STREAM_MERGE_REQUESTS = MERGE_SALES_PEOPLE
+STREAM_MERGE_REQUESTS = merge_sql.MERGE_SALES_PEOPLE
