@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import merge as M
 from martkit.operators.changes import Stamp
-from martkit.sources.storage import job_folder, publish_run, read_published
+from martkit.sources.storage import job_folder, publish_run, read_published, work_root
 from martkit.sources.tables import MERGE_TABLES, load_table, load_tables
 
 OUTCOME_COLUMNS = ("request_id", "from_id", "to_id", "outcome")
@@ -67,9 +67,18 @@ class MergeRun:
         self.stamp = stamp or Stamp(run_time(self.tables, self.requests))
         self.outcomes = M.request_outcomes(self.requests, self.tables["sales_person"],
                                            self.tables["business_entity_address"])
-        self.applied = M.applied_requests(self.outcomes)
+        self._applied: DataFrame | None = None
         self._next: dict[str, DataFrame] | None = None
 
+    @property
+    def applied(self) -> DataFrame:
+        """The applied requests, validated once and checkpointed: every table's next state
+        joins against the same small, materialised set instead of re-validating."""
+        if self._applied is None:
+            work_root(self.spark)
+            self._applied = M.applied_requests(self.outcomes).checkpoint(eager=True)
+        return self._applied
+
     @property
     def run_id(self) -> str:
         key = f"{self.tables_dir}|{self.mode}|{self.stamp.tag()}"
