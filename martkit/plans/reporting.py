@@ -257,6 +257,25 @@ def unmatched_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("_near", F.lit(False)).alias("near_match")))
 
 
+def inactive_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the purge keeps but the daily fact drops as inactive, per location.
+
+    A row survives the purge when any of its four counts cleans above 0,
+    but it only enters the daily fact when raw confirmed, deceased or tested
+    reads above 0.  Recovered-only rows fall between the two; this makes
+    their number and the recovered cases they carry visible per location,
+    with its level (NULL for keys the index does not know).
+    """
+    t = _raw(spark, tables_dir)
+    kept = R.purge_empty(t["epidemiology"]).filter(~R.active())
+    per_key = kept.groupBy("location_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(C.clean_count("new_recovered")).alias("recovered_sum"))
+    levels = R.locations(t["location_index"]).select("location_key", "aggregate_level")
+    return per_key.join(levels, "location_key", "left").select(
+        "location_key", "aggregate_level", "rows", "recovered_sum")
+
+
 def cumulative_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed daily confirmed against the largest cumulative count, per known location."""
     t = _raw(spark, tables_dir)

@@ -369,3 +369,10 @@ RAW_COLUMN_QUALITY = "\nUNION ALL\n".join(
         - COUNT(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '')
         - COUNT(*) FILTER (WHERE regexp_full_match({c}, '[0-9]+')))::BIGINT AS other_cells
 FROM {t}""" for t, cols in RAW_COLUMN_QUALITY_TABLES.items() for c in cols)
+
+INACTIVE_KEPT_ROWS = _with(LOCATIONS) + f"""
+SELECT e.location_key, any_value(l.aggregate_level) AS aggregate_level,
+       COUNT(*)::BIGINT AS rows, SUM({clean('e.new_recovered')})::BIGINT AS recovered_sum
+FROM epidemiology e LEFT JOIN locations l ON l.location_key = e.location_key
+WHERE ({keeps()}) AND NOT ({is_active()})
+GROUP BY e.location_key"""

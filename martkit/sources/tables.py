@@ -75,12 +75,15 @@ def fill_empty(df: DataFrame) -> DataFrame:
     return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_text_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, required: Iterable[str] = (),
+                  multi_line: bool = False) -> DataFrame:
     """Read a CSV feed with a header, every field as text, empty cells as ``''``.
 
     The header is read first so the schema is all-string by name; no type is
-    inferred, so keys such as ``NA`` and numerals with leading zeros survive.
-    Malformed lines fail the read rather than being dropped.
+    inferred, so keys such as ``NA`` and numerals with leading zeros survive,
+    and surrounding spaces are kept.  Malformed lines fail the read rather
+    than being dropped.  ``multi_line`` allows quoted fields that contain
+    line breaks (each file is then read by one task).
     """
     header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
     lacking = [c for c in required if c not in header]
@@ -88,5 +91,12 @@ def read_text_csv(spark: SparkSession, path: str, required: Iterable[str] = ())
         raise MissingColumnsError(f"{path}: missing required columns {', '.join(lacking)}")
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (spark.read.option("header", True).option("mode", "FAILFAST")
-          .option("multiLine", False).schema(schema).csv(path))
+          .option("multiLine", multi_line).schema(schema).csv(path))
     return fill_empty(df)
+
+
+def write_text_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a CSV feed with a header, keeping surrounding spaces in values."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
