@@ -113,8 +113,14 @@ def decimal_ratio(numerator: Column | str, denominator: Column | str, scale: int
 
 def scaled_ratio(numerator: Column | str, denominator: Column | str, factor: int,
                  scale: int = 2, precision: int = 20) -> Column:
-    """``numerator * factor / denominator``, exact, rounded half up to ``scale`` places."""
-    num = _col(numerator).cast("decimal(19,0)") * F.lit(factor).cast("decimal(19,0)")
+    """``numerator * factor / denominator``, exact, rounded half up to ``scale`` places.
+
+    The factor is typed with only the digits it needs so the product stays
+    narrow; Spark then keeps at least 12 decimals in the quotient before the
+    final half-up cast, so the result is rounded once.
+    """
+    digits = len(str(abs(int(factor))))
+    num = _col(numerator).cast("decimal(19,0)") * F.lit(factor).cast(f"decimal({digits},0)")
     den = _col(denominator).cast("decimal(19,0)")
     return F.try_divide(num, den).cast(f"decimal({precision},{scale})")
 

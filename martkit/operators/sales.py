@@ -36,5 +36,6 @@ def quota_attainment(quota: DataFrame, orders: DataFrame) -> DataFrame:
                                                    zero))
             .withColumn("attainment", F.when(
                 F.col("SalesQuota") != 0,
-                F.try_divide(F.col("orders_total"), F.col("SalesQuota")))
+                # a narrower dividend keeps 14 decimals in the quotient before rounding
+                F.try_divide(F.col("orders_total").cast("decimal(24,4)"), F.col("SalesQuota")))
                 .cast("decimal(18,4)")))

@@ -72,6 +72,13 @@ def test_decimal_ratio_rounds_half_up_once(spark):
         "decimal(18,4)"
 
 
+def test_scaled_ratio_rounds_once(spark):
+    # 22 * 100000 / 11889 = 185.044999957...; rounding to 6 places first would give 185.05
+    df = spark.createDataFrame([(22, 11889), (1, 3), (7, 0), (0, 5)], "a bigint, b bigint")
+    got = [r[0] for r in df.select(C.scaled_ratio("a", "b", 100000)).collect()]
+    assert got == [Decimal("185.04"), Decimal("33333.33"), None, Decimal("0.00")]
+
+
 def test_matches_filter(spark):
     df = one_column(spark, ["Kavellan Republic", "KAVELLAN REPUBLIC  ", "Kavellan", None])
     def count(value):
