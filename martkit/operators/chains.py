@@ -13,19 +13,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.sources.storage import work_root
 
 
 def latest_request_per_source(requests: DataFrame) -> DataFrame:
-    """For each source, the request with the latest ``requested_at`` (ties: larger request_id)."""
+    """For each source, the request with the latest ``requested_at`` (ties: larger request_id).
+
+    A maximum over (requested_at, request_id, to_id) structs rather than a
+    window: the aggregate combines partially before the shuffle, so a source
+    named by a large share of all requests never lands whole in one task.  A
+    NULL ``requested_at`` sorts below every time, as in a descending sort.
+    """
     valid = requests.filter(F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
                             & (F.col("from_id") != F.col("to_id")))
-    w = Window.partitionBy("from_id").orderBy(F.desc("requested_at"), F.desc("request_id"))
-    return (valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("from_id", F.col("to_id").alias("next_id")))
+    latest = F.max(F.struct("requested_at", "request_id", "to_id"))
+    return (valid.groupBy("from_id").agg(latest.alias("_latest"))
+            .select("from_id", F.col("_latest.to_id").alias("next_id")))
 
 
 def resolve_chains(requests: DataFrame, checkpoint_every: int = 4) -> DataFrame:

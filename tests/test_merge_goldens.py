@@ -162,3 +162,15 @@ def test_chain_resolution(spark, tmp_path):
            P.merge_chain_resolution(spark, folder).collect()}
     assert got == {1: (4, 3), 2: (4, 2), 3: (4, 1), 10: (None, None), 11: (None, None),
                    12: (None, None), 20: (22, 1)}
+
+
+def test_latest_request_per_source(spark):
+    from martkit.operators.chains import latest_request_per_source
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [(1, 5, 6, t1), (2, 5, 7, t2), (3, 5, 8, None),   # latest time wins over NULL
+            (4, 9, 10, t1), (5, 9, 11, t1),                  # tie: larger request id
+            (6, 12, 12, t2), (7, 12, None, t2), (8, 13, 14, None)]
+    df = spark.createDataFrame(
+        rows, "request_id int, from_id int, to_id int, requested_at timestamp")
+    got = {r["from_id"]: r["next_id"] for r in latest_request_per_source(df).collect()}
+    assert got == {5: 7, 9: 11, 13: 14}
