@@ -256,13 +256,26 @@ def merge_tables(tables: dict[str, DataFrame], applied: DataFrame, stamp: Stamp,
         "employee": next_employee(tables["employee"], applied),
     }
     if "store" in tables:
-        out["store"] = rekey(tables["store"], "SalesPersonID", applied, stamp, "store",
-                             ("StoreID",) if "StoreID" in tables["store"].columns else ())
+        out["store"] = next_store(tables["store"], applied, stamp)
     if "email_address" in tables:
-        out["email_address"] = delete_keys(tables["email_address"], "BusinessEntityID", applied)
+        out["email_address"] = next_email_addresses(tables["email_address"], applied)
     return out
 
 
+def next_store(store: DataFrame, applied: DataFrame, stamp: Stamp) -> DataFrame:
+    """Stores after the merge: a source's stores point at its survivor, stamped.
+
+    The new GUID is derived from the store's own id, which does not change.
+    """
+    key = ("StoreID",) if "StoreID" in store.columns else ()
+    return rekey(store, "SalesPersonID", applied, stamp, "store", key)
+
+
+def next_email_addresses(email: DataFrame, applied: DataFrame) -> DataFrame:
+    """Email rows after the merge: a source's addresses are deleted, not moved."""
+    return delete_keys(email, "BusinessEntityID", applied)
+
+
 DANGLING_CHECKS = ("link_without_address", "order_without_sales_person",
                    "territory_without_sales_person", "quota_without_sales_person",
                    "sales_person_without_employee")

@@ -58,11 +58,14 @@ class MergeRun:
     """One merge over a table folder: outcomes, applied requests and next states, built lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, mode: str = "intended",
-                 stamp: Stamp | None = None, requests: DataFrame | None = None):
+                 stamp: Stamp | None = None, requests: DataFrame | None = None,
+                 extra_tables: dict[str, DataFrame] | None = None):
+        """``extra_tables`` adds optional tables the merge also rewrites (``store``,
+        ``email_address``); their audit times count toward the run time."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.mode = mode
-        self.tables = _tables(spark, tables_dir)
+        self.tables = {**_tables(spark, tables_dir), **(extra_tables or {})}
         self.requests = requests if requests is not None else _requests(spark, tables_dir)
         self.stamp = stamp or Stamp(run_time(self.tables, self.requests))
         self.outcomes = M.request_outcomes(self.requests, self.tables["sales_person"],
@@ -259,6 +262,18 @@ def shared_address_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       load_table(spark, tables_dir, "business_entity_address"))
 
 
+def merge_store_rekey(spark: SparkSession, tables_dir: str, store: DataFrame) -> DataFrame:
+    """Stores after the merge, for a store table that travels with the sales tables."""
+    run = MergeRun(spark, tables_dir, extra_tables={"store": store})
+    return M.next_store(run.tables["store"], run.applied, run.stamp)
+
+
+def merge_email_cleanup(spark: SparkSession, tables_dir: str, email: DataFrame) -> DataFrame:
+    """Email rows after the merge, for an email table that travels with the sales tables."""
+    run = MergeRun(spark, tables_dir, extra_tables={"email_address": email})
+    return M.next_email_addresses(run.tables["email_address"], run.applied)
+
+
 def merge_dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dangling-reference counts over the merged tables (all five checks)."""
     return M.dangling_references(MergeRun(spark, tables_dir).next_states())

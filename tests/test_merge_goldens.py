@@ -174,3 +174,26 @@ def test_latest_request_per_source(spark):
         rows, "request_id int, from_id int, to_id int, requested_at timestamp")
     got = {r["from_id"]: r["next_id"] for r in latest_request_per_source(df).collect()}
     assert got == {5: 7, 9: 11, 13: 14}
+
+
+def test_stores_and_email_addresses(spark, example):
+    seed = dt.datetime(2020, 1, 1)
+    store = spark.createDataFrame(
+        [(500, "North", 1, "g500", seed), (501, "South", 2, "g501", seed),
+         (502, "Online", None, "g502", seed)],
+        "StoreID bigint, Name string, SalesPersonID bigint, rowguid string, "
+        "ModifiedDate timestamp_ntz")
+    email = spark.createDataFrame(
+        [(1, 1, "one@example.com"), (1, 2, "one.b@example.com"), (2, 3, "two@example.com"),
+         (None, 4, "nobody@example.com")],
+        "BusinessEntityID bigint, EmailAddressID bigint, EmailAddress string")
+    tables = {**load_tables(spark, example, MERGE_TABLES), "store": store,
+              "email_address": email}
+    requests = spark.read.parquet(f"{example}/merge_requests.parquet")
+    out = M.request_outcomes(requests, tables["sales_person"], tables["business_entity_address"])
+    t = M.merge_tables(tables, M.applied_requests(out), STAMP, 103)
+    got = {r["StoreID"]: r for r in t["store"].collect()}
+    assert {k: r["SalesPersonID"] for k, r in got.items()} == {500: 2, 501: 2, 502: None}
+    assert got[500]["ModifiedDate"] == STAMP.time and got[500]["rowguid"] != "g500"
+    assert (got[501]["rowguid"], got[501]["ModifiedDate"]) == ("g501", seed)
+    assert rows(t["email_address"], "EmailAddressID") == [(3,), (4,)]
