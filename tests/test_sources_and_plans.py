@@ -89,3 +89,17 @@ def test_totals_aggregate_before_the_index_join(spark, data_root):
         .optimizedPlan().toString()
     # the tree prints parents first: the join with the index sits above the aggregate
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fact_preview_is_a_sub_multiset_of_the_feed(spark, data_root, folder):
+    from collections import Counter
+
+    tables = f"{data_root}/{folder}"
+    feed = Counter(tuple(r) for r in spark.read.parquet(f"{tables}/epidemiology.parquet")
+                   .collect())
+    preview = Counter(tuple(r) for r in P.fact_preview(spark, tables).collect())
+    assert sum(preview.values()) == min(1000, sum(feed.values()))
+    assert not preview - feed
+    small = Counter(tuple(r) for r in P.fact_preview(spark, tables, n=5).collect())
+    assert sum(small.values()) == 5 and not small - feed
