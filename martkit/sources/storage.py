@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 MARKER = "_published"
+MARKER_SCHEMA = "run string, tables string"
+
+
+def read_markers(spark: SparkSession, pattern: str) -> DataFrame:
+    """Completion markers under ``pattern``; the fixed schema spares a schema-inference job."""
+    return spark.read.schema(MARKER_SCHEMA).json(pattern)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,13 +53,13 @@ def _safe(text: str) -> str:
 
 def is_published(spark: SparkSession, folder: str) -> bool:
     try:
-        return spark.read.json(f"{folder}/{MARKER}").count() > 0
+        return read_markers(spark, f"{folder}/{MARKER}").count() > 0
     except AnalysisException:
         return False
 
 
 def mark_published(spark: SparkSession, folder: str, tables: list[str]) -> None:
-    spark.createDataFrame([(folder, ",".join(tables))], "run string, tables string") \
+    spark.createDataFrame([(folder, ",".join(tables))], MARKER_SCHEMA) \
         .coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
 
 

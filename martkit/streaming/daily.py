@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.functions import cleaning as C
 from martkit.operators import reporting as R
-from martkit.sources.storage import mark_published
+from martkit.sources.storage import mark_published, read_markers
 
 
 def daily_fact_sink(stream: DataFrame, index: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def running_totals(stream: DataFrame, index: DataFrame, folder: str) -> DataFram
 def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows (with cases) from the newest complete snapshot."""
     try:
-        marks = spark.read.json(f"{folder}/snapshots/batch=*/_published")
+        marks = read_markers(spark, f"{folder}/snapshots/batch=*/_published")
     except AnalysisException:
         return spark.createDataFrame(
             [], "aggregate_level string, location_key string, new_confirmed_sum bigint, "

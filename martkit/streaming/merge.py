@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from martkit.plans.merge import OUTCOME_COLUMNS, MergeRun, publish_merge
+from martkit.sources.storage import read_markers
 
 
 def merge_request_stream(spark: SparkSession, tables_dir: str, requests: DataFrame,
@@ -39,7 +40,7 @@ def merge_request_stream(spark: SparkSession, tables_dir: str, requests: DataFra
 def latest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of the newest completely published run (empty before the first batch)."""
     try:
-        marks = spark.read.json(f"{folder}/runs/batch=*/_published")
+        marks = read_markers(spark, f"{folder}/runs/batch=*/_published")
     except AnalysisException:
         return spark.createDataFrame(
             [], "request_id bigint, from_id bigint, to_id bigint, outcome string")
@@ -48,6 +49,6 @@ def latest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    marks = spark.read.json(f"{folder}/runs/batch=*/_published")
+    marks = read_markers(spark, f"{folder}/runs/batch=*/_published")
     newest = marks.agg(F.max("run")).first()[0]
     return spark.read.parquet(f"{newest}/{name}")
