@@ -150,7 +150,9 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
                                     {n: spark.read.parquet(f"{folder}/{n}") for n in MERGE_TABLES},
                                     run.stamp),
     }
-    publish_run(spark, folder, tables, check=check)
+    # the outcomes first, then everything built from them, then the audit of the written tables
+    waves = [["request_outcomes"], ["quarantine", *MERGE_TABLES], ["run_audit"]]
+    publish_run(spark, folder, tables, check=check, waves=waves)
     return read_published(spark, folder, "request_outcomes").select(*OUTCOME_COLUMNS)
 
 

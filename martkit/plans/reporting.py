@@ -506,7 +506,10 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         **{f"summary_{lvl}": summary(lvl) for lvl in R.LEVELS},
         **{f"report_{lvl}": rep(lvl) for lvl in R.LEVELS},
     }
-    publish_run(spark, folder, tables, partition_by={"daily_fact": ["aggregate_level"]})
+    waves = [["location_profile", "epidemiology_purged"], ["daily_fact"],
+             [f"summary_{lvl}" for lvl in R.LEVELS], [f"report_{lvl}" for lvl in R.LEVELS]]
+    publish_run(spark, folder, tables, partition_by={"daily_fact": ["aggregate_level"]},
+                waves=waves)
     return R.union_reports({lvl: read(f"report_{lvl}") for lvl in R.LEVELS})
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -76,27 +77,62 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def publish_run(spark: SparkSession, folder: str,
                 tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
                 partition_by: Mapping[str, list[str]] | None = None,
-                check: Callable[[dict[str, str]], None] | None = None) -> dict[str, str]:
+                check: Callable[[dict[str, str]], None] | None = None,
+                waves: Sequence[Sequence[str]] | None = None) -> dict[str, str]:
     """Write every table under ``folder`` and then the marker; return table paths.
 
     ``tables`` values may be callables so that a table can be built from
-    tables written earlier in the same run.  ``check`` runs after all writes
-    and before the marker; raising there leaves the run unpublished.  A
-    folder that already carries the marker is returned as it is.
+    tables written earlier in the same run.  ``waves`` groups the tables
+    into steps run in order; the tables of one step do not read each other
+    and are written as concurrent Spark jobs, so small tables share the
+    cluster instead of queueing.  Without ``waves`` every table is its own
+    step, in the order given.  ``check`` runs after all writes and before the
+    marker; raising there leaves the run unpublished.  A folder that already
+    carries the marker is returned as it is.
     """
     paths = {name: f"{folder}/{name}" for name in tables}
+    steps = [list(w) for w in waves] if waves is not None else [[name] for name in tables]
+    named = [name for step in steps for name in step]
+    if sorted(named) != sorted(tables):
+        raise ValueError("waves must name every table exactly once")
     if is_published(spark, folder):
         return paths
     partition_by = partition_by or {}
-    for name, df in tables.items():
-        frame = df() if callable(df) else df
-        write_table(frame, paths[name], partition_by.get(name))
+    for step in steps:
+        frames = {name: tables[name]() if callable(tables[name]) else tables[name]
+                  for name in step}
+        _write_all(frames, paths, partition_by)
     if check is not None:
         check(paths)
     mark_published(spark, folder, list(paths))
     return paths
 
 
+def _write_all(frames: Mapping[str, DataFrame], paths: Mapping[str, str],
+               partition_by: Mapping[str, list[str]]) -> None:
+    """Write the frames as concurrent jobs; re-raise the first failure after all finish."""
+    if len(frames) == 1:
+        (name, frame), = frames.items()
+        write_table(frame, paths[name], partition_by.get(name))
+        return
+    errors: list[BaseException] = []
+
+    def write(name: str, frame: DataFrame) -> None:
+        try:
+            write_table(frame, paths[name], partition_by.get(name))
+        except BaseException as exc:
+            errors.append(exc)
+
+    threads = [InheritableThread(target=write, args=(name, frame))
+               for name, frame in frames.items()]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not is_published(spark, folder):
         raise FileNotFoundError(f"no complete run in {folder}")

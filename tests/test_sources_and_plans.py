@@ -48,6 +48,23 @@ def test_unpublished_run_is_invisible(spark, tmp_path):
     assert storage.read_published(spark, folder, "b").count() == 2
 
 
+def test_concurrent_waves_publish_all_or_nothing(spark, tmp_path):
+    folder = str(tmp_path / "waves")
+    # a write that fails while its wave-mates succeed: 1 / 0 under ANSI mode
+    failing = spark.range(4).select((F.lit(1) / (F.col("id") - 2)).alias("x"))
+    tables = {"a": spark.range(3), "b": spark.range(5), "c": failing}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        storage.publish_run(spark, folder, tables, waves=[["a"], ["b", "c"]])
+    assert not storage.is_published(spark, folder)
+    with pytest.raises(ValueError):
+        storage.publish_run(spark, folder, {"a": spark.range(1)}, waves=[["a"], ["a"]])
+    paths = storage.publish_run(
+        spark, folder, {"a": spark.range(3), "b": lambda: spark.read.parquet(f"{folder}/a"),
+                        "c": spark.range(7)}, waves=[["a", "c"], ["b"]])
+    assert sorted(paths) == ["a", "b", "c"]
+    assert [storage.read_published(spark, folder, n).count() for n in "abc"] == [3, 3, 7]
+
+
 def test_export_round_trip_keeps_empty_names_and_decimals(spark, data_root):
     tables = f"{data_root}/sf0.001"
     counts = {(r[0], r[1]): r[2] for r in P.report_export(spark, tables).collect()}
