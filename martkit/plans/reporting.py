@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 from martkit.functions import cleaning as C
 from martkit.functions.sql import register_functions
 from martkit.operators import reporting as R
-from martkit.sources.storage import (
-    is_published,
-    job_folder,
-    mark_published,
-    publish_run,
-    read_published,
-    write_table,
-)
+from martkit.sources.storage import job_folder, publish_run, read_published
 from martkit.sources.tables import (
     COUNT_COLUMNS,
     REPORTING_REQUIRED,
@@ -114,7 +107,7 @@ def raw_text_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = {name: as_text(df) for name, df in _raw(spark, tables_dir).items()}
     check_required(t, REPORTING_REQUIRED)
     folder = job_folder(spark, "raw_text_intake", _run_id(tables_dir))
-    publish_run(spark, folder, {name: fill_empty(df) for name, df in t.items()})
+    publish_run(spark, folder, {name: fill_empty(df) for name, df in t.items()}, waves=[list(t)])
     return read_published(spark, folder, "location_index")
 
 
@@ -522,13 +515,16 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports are replaced all at once.
     """
     folder = job_folder(spark, "report_export", _run_id(tables_dir))
-    if not is_published(spark, folder):
-        for lvl in R.LEVELS:
-            write_table(_report(spark, tables_dir, lvl), f"{folder}/parquet/report_{lvl}")
-            saved = spark.read.parquet(f"{folder}/parquet/report_{lvl}")
-            write_table(saved, f"{folder}/csv/report_{lvl}", fmt="csv", header="true",
-                        emptyValue="", nullValue="")
-        mark_published(spark, folder, [f"report_{lvl}" for lvl in R.LEVELS])
+
+    def saved(lvl: str):
+        return lambda: spark.read.parquet(f"{folder}/parquet/report_{lvl}")
+
+    csv = ("csv", {"header": "true", "emptyValue": "", "nullValue": ""})
+    tables = {**{f"parquet/report_{lvl}": _report(spark, tables_dir, lvl) for lvl in R.LEVELS},
+              **{f"csv/report_{lvl}": saved(lvl) for lvl in R.LEVELS}}
+    publish_run(spark, folder, tables,
+                waves=[[f"{fmt}/report_{lvl}" for lvl in R.LEVELS] for fmt in ("parquet", "csv")],
+                formats={f"csv/report_{lvl}": csv for lvl in R.LEVELS})
     parts = []
     for lvl in R.LEVELS:
         pq = spark.read.parquet(f"{folder}/parquet/report_{lvl}")

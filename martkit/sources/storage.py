@@ -78,7 +78,9 @@ def publish_run(spark: SparkSession, folder: str,
                 tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
                 partition_by: Mapping[str, list[str]] | None = None,
                 check: Callable[[dict[str, str]], None] | None = None,
-                waves: Sequence[Sequence[str]] | None = None) -> dict[str, str]:
+                waves: Sequence[Sequence[str]] | None = None,
+                formats: Mapping[str, tuple[str, Mapping[str, str]]] | None = None
+                ) -> dict[str, str]:
     """Write every table under ``folder`` and then the marker; return table paths.
 
     ``tables`` values may be callables so that a table can be built from
@@ -86,7 +88,8 @@ def publish_run(spark: SparkSession, folder: str,
     into steps run in order; the tables of one step do not read each other
     and are written as concurrent Spark jobs, so small tables share the
     cluster instead of queueing.  Without ``waves`` every table is its own
-    step, in the order given.  ``check`` runs after all writes and before the
+    step, in the order given.  ``formats`` maps a table to a file format and
+    writer options (Parquet otherwise).  ``check`` runs after all writes and before the
     marker; raising there leaves the run unpublished.  A folder that already
     carries the marker is returned as it is.
     """
@@ -101,7 +104,7 @@ def publish_run(spark: SparkSession, folder: str,
     for step in steps:
         frames = {name: tables[name]() if callable(tables[name]) else tables[name]
                   for name in step}
-        _write_all(frames, paths, partition_by)
+        _write_all(frames, paths, partition_by, formats or {})
     if check is not None:
         check(paths)
     mark_published(spark, folder, list(paths))
@@ -109,17 +112,21 @@ def publish_run(spark: SparkSession, folder: str,
 
 
 def _write_all(frames: Mapping[str, DataFrame], paths: Mapping[str, str],
-               partition_by: Mapping[str, list[str]]) -> None:
+               partition_by: Mapping[str, list[str]],
+               formats: Mapping[str, tuple[str, Mapping[str, str]]]) -> None:
     """Write the frames as concurrent jobs; re-raise the first failure after all finish."""
+    def save(name: str, frame: DataFrame) -> None:
+        fmt, options = formats.get(name, ("parquet", {}))
+        write_table(frame, paths[name], partition_by.get(name), fmt, **options)
+
     if len(frames) == 1:
-        (name, frame), = frames.items()
-        write_table(frame, paths[name], partition_by.get(name))
+        save(*next(iter(frames.items())))
         return
     errors: list[BaseException] = []
 
     def write(name: str, frame: DataFrame) -> None:
         try:
-            write_table(frame, paths[name], partition_by.get(name))
+            save(name, frame)
         except BaseException as exc:
             errors.append(exc)
 
