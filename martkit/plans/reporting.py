@@ -506,6 +506,11 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.union_reports({lvl: read(f"report_{lvl}") for lvl in R.LEVELS})
 
 
+#: Keeps blanks around names; '' and NULL both become an empty cell.
+PADDED_CSV = {"header": "true", "emptyValue": "", "nullValue": "",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three unfiltered reports as Parquet and as CSV with a header; count rows written.
 
@@ -519,7 +524,7 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     def saved(lvl: str):
         return lambda: spark.read.parquet(f"{folder}/parquet/report_{lvl}")
 
-    csv = ("csv", {"header": "true", "emptyValue": "", "nullValue": ""})
+    csv = ("csv", PADDED_CSV)
     tables = {**{f"parquet/report_{lvl}": _report(spark, tables_dir, lvl) for lvl in R.LEVELS},
               **{f"csv/report_{lvl}": saved(lvl) for lvl in R.LEVELS}}
     publish_run(spark, folder, tables,

@@ -120,3 +120,11 @@ def test_fact_preview_is_a_sub_multiset_of_the_feed(spark, data_root, folder):
     assert not preview - feed
     small = Counter(tuple(r) for r in P.fact_preview(spark, tables, n=5).collect())
     assert sum(small.values()) == 5 and not small - feed
+
+
+def test_exported_csv_keeps_blanks_around_names(spark, scratch):
+    rows = [(2, None), (3, " Ost "), (4, 'a "b", c')]
+    spark.createDataFrame(rows, "id int, name string").write.options(
+        **P.PADDED_CSV).csv(f"{scratch}/names")
+    back = spark.read.option("header", True).schema("id int, name string").csv(f"{scratch}/names")
+    assert sorted(map(tuple, back.collect())) == rows
