@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm import decontamination, identifiers, language_id, simhash
 from martkit.llm.byte_bpe import decode_documents, encode_documents
+from martkit.llm.token_counts import token_count
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,9 +19,51 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Equal digests of text and decoded bytes show that encoding lost nothing.
     """
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     tokens = decode_documents(encode_documents(docs))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal identifiers in every document: counts by kind, and where all of them stand."""
+    docs = _table(spark, tables_dir, "documents")
+    scanned = docs.select("doc_id", identifiers.scan(F.col("text")).alias("found"))
+    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(identifiers.KINDS)]
+    return identifiers.learn_identifiers(scanned).select(
+        "doc_id", *counts, F.sha2(identifiers.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
+        identifiers.spans_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among its near-duplicates."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text")).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
+    profiles = language_id.learn_profiles(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.language_of(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a copy of a benchmark item, with the item and the alignment score."""
+    copies = decontamination.benchmark_copies(_table(spark, tables_dir, "documents"),
+                                              _table(spark, tables_dir, "benchmark"))
+    return copies.select(F.when(~F.col("document.no_id"), F.col("document.id")).alias("doc_id"),
+                         "item_id", "score")

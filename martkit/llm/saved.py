@@ -1,0 +1,32 @@
+"""Intermediate tables of a job, written to the shared work folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martkit.sources.storage import work_root
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet and read back.
+
+    This cuts the lineage, so a lost executor costs only the tasks it was running,
+    and a result that several later steps read is computed once.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/corpus/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def document_key() -> Column:
+    """Tells documents apart by id and text, so rows that repeat an id do not mix.
+
+    Rows that agree on both are copies and share every result.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return F.struct(F.coalesce(F.col("doc_id"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("hash"),
+                    F.octet_length(text).alias("bytes"), F.col("doc_id").isNull().alias("no_id"))
