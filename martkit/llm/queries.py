@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm import decontamination, identifiers, language_id, simhash
+from martkit.llm import (chat_trees, decontamination, graded_quality, identifiers, language_id,
+                         sentence_spans, simhash, text_quality)
 from martkit.llm.byte_bpe import decode_documents, encode_documents
 from martkit.llm.token_counts import token_count
 
@@ -31,7 +35,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal identifiers in every document: counts by kind, and where all of them stand."""
     docs = _table(spark, tables_dir, "documents")
     scanned = docs.select("doc_id", identifiers.scan(F.col("text")).alias("found"))
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = {k})) as bigint)").alias(f"n_{name}")
               for k, name in enumerate(identifiers.KINDS)]
     return identifiers.learn_identifiers(scanned).select(
         "doc_id", *counts, F.sha2(identifiers.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
@@ -67,3 +71,58 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               _table(spark, tables_dir, "benchmark"))
     return copies.select(F.when(~F.col("document.no_id"), F.col("document.id")).alias("doc_id"),
                          "item_id", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that lose sentences to an earlier copy of the passage, with the text that is left."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sentence_spans.without_repeated_sentences(docs).where("n_removed > 0")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and which documents they keep."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return text_quality.judge(docs, text_quality.learn_references(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "class_distance", "word_distance")
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected grade of every document: 0 toxic, 1 poor, 2 good; and which are likely good."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    rated = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
+    model = graded_quality.fit_grades(docs.join(rated, "doc_id"))
+    graded = docs.select("doc_id", graded_quality.grade_of(F.col("text"), model).alias("found"))
+    return graded.select("doc_id", F.col("found.expected").alias("expected_grade"),
+                         F.col("found.top").alias("p_good"), (F.col("found.top") >= 0.5).alias("kept"))
+
+
+def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text.
+
+    Each turn answers the one before it, so a conversation is a tree with one branch.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    messages = conversations.select(
+        F.struct(F.coalesce("conv_id", F.lit(0)).alias("id"), F.col("conv_id").isNull().alias("no_id")).alias("tree"),
+        F.row_number().over(order).alias("id"), F.lit(0.0).alias("score"), "role", "text")
+    messages = messages.withColumn("parent", F.when(F.col("id") > 1, F.col("id") - 1))
+
+    def digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+            turns = chat_trees.read_turns(text)
+            loss = chat_trees.read_loss(text, [(s["start"], s["end"]) for s in found])
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss),
+                         hashlib.sha256(loss.encode()).hexdigest(), len(text)))
+        names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        return pa.array([dict(zip(names, r)) for r in rows], pa.struct(
+            [(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names]))
+
+    read = F.arrow_udf(digest, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                               "formatted_chars long")
+    return chat_trees.format_trees(messages).select(
+        F.when(~F.col("tree.no_id"), F.col("tree.id")).alias("conv_id"),
+        F.inline(F.array(read("text", "loss_spans"))))
