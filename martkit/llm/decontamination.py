@@ -94,6 +94,5 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
 
 def without_benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a copy of an item; all columns stay."""
-    copies = benchmark_copies(docs, items).select("document").distinct()
-    return docs.withColumn("_document", document_key()).join(
-        copies, F.col("_document") == F.col("document"), "left_anti").drop("_document")
+    copies = benchmark_copies(docs, items).select(F.col("document").alias("_document")).distinct()
+    return docs.withColumn("_document", document_key()).join(copies, "_document", "left_anti").select(docs.columns)

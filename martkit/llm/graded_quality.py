@@ -52,13 +52,16 @@ class OrdinalModel:
         if not used:
             return cls(free[:BUCKETS], thresholds)
         sizes = np.array([len(r) for r in rows])
-        columns, starts = np.concatenate(rows), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+        # A bucket seen in one text only would explain that text's grade and no other's.
+        shared = np.bincount(columns, minlength=BUCKETS)[columns] > 1
+        columns, owner = columns[shared], owner[shared]
         scale = 1 / np.sqrt(sizes)
         mean, square = np.zeros_like(free), np.zeros_like(free)
         for step in range(1, steps + 1):
             weights, gaps = free[:BUCKETS], np.exp(free[BUCKETS + 1:])
             thresholds = free[BUCKETS] + np.concatenate([[0], np.cumsum(gaps)])
-            score = np.add.reduceat(weights[columns], starts) * scale
+            score = np.bincount(owner, weights[columns], len(rows)) * scale
             bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
             upper, lower = _sigmoid(bounds[grades + 1] - score), _sigmoid(bounds[grades] - score)
             chance = np.maximum(upper - lower, 1e-9)
@@ -68,7 +71,7 @@ class OrdinalModel:
                             - np.bincount(grades, by_upper, top + 1)[:-1]) / len(rows)
             tail = np.cumsum(by_threshold[::-1])[::-1]
             gradient = np.concatenate([
-                np.bincount(columns, np.repeat(slope * scale, sizes), BUCKETS) + penalty * weights,
+                np.bincount(columns, (slope * scale)[owner], BUCKETS) + penalty * weights,
                 tail[:1], tail[1:] * gaps])
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.999 * square + 0.001 * gradient ** 2

@@ -18,7 +18,7 @@ CLASSES = ("other", "capital", "digit", "mark", "gap")
 #: Shorter texts have histograms too coarse to judge.
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.5
 
 
 def _without(text: Column, pattern: str) -> Column:
