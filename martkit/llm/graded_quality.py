@@ -39,7 +39,7 @@ class OrdinalModel:
         self.weights, self.thresholds = weights, thresholds
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.05,
+    def fit(cls, rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.15,
             penalty: float = 1e-4) -> OrdinalModel:
         """Fits grades 0, 1, ... by Adam on all rows at once; texts without features are left out."""
         used = [i for i, row in enumerate(rows) if len(row)]
