@@ -104,11 +104,11 @@ def decimal_ratio(numerator: Column | str, denominator: Column | str, scale: int
 
     Both operands are widened to ``decimal(19,0)`` (wide enough for any
     ``bigint``) so the division is exact before the final cast rounds.
-    A zero denominator gives NULL.
+    A zero denominator gives NULL, and so does a quotient with too many digits.
     """
     num = _col(numerator).cast("decimal(19,0)")
     den = _col(denominator).cast("decimal(19,0)")
-    return F.try_divide(num, den).cast(f"decimal({precision},{scale})")
+    return F.try_divide(num, den).try_cast(f"decimal({precision},{scale})")
 
 
 def scaled_ratio(numerator: Column | str, denominator: Column | str, factor: int,
@@ -122,7 +122,7 @@ def scaled_ratio(numerator: Column | str, denominator: Column | str, factor: int
     digits = len(str(abs(int(factor))))
     num = _col(numerator).cast("decimal(19,0)") * F.lit(factor).cast(f"decimal({digits},0)")
     den = _col(denominator).cast("decimal(19,0)")
-    return F.try_divide(num, den).cast(f"decimal({precision},{scale})")
+    return F.try_divide(num, den).try_cast(f"decimal({precision},{scale})")
 
 
 def add_amounts(a: Column | str, b: Column | str, dtype: str = "decimal(19,4)") -> Column:

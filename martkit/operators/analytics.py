@@ -99,32 +99,44 @@ def linear_fit(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
         r2.alias("r_squared"))
 
 
-def trend_forecast(days: DataFrame, horizon: int = 14, history: int = 28) -> DataFrame:
-    """Forecast each location's next ``horizon`` days from a straight line.
-
-    The line is fitted by least squares to the last ``history`` calendar days
-    up to the location's last reported day (days without rows count as 0),
-    extrapolated, and floored at 0.  The fit is a grouped aggregate over a
-    bounded number of days per location, built entirely from native
-    expressions.
+def trend_forecast(days: DataFrame, horizon: int = 14, half_life: int = 28) -> DataFrame:
+    """Forecast each location's next ``horizon`` days from its whole daily history.
+
+    Weighted least squares fit one slope and a level for each day of the week;
+    a day counts half as much as one ``half_life`` days later.  Histories of
+    fewer than four weeks get one level for all days.  Days without rows
+    between the first and the last reported one count as 0.  Forecasts are
+    floored at 0.
     """
-    last = days.groupBy("location_key").agg(F.max("date").alias("last_date"))
-    grid = (last.withColumn("t", F.explode(F.sequence(F.lit(-(history - 1)), F.lit(0))))
-            .withColumn("date", F.date_add("last_date", F.col("t"))))
-    filled = (grid.join(days, ["location_key", "date"], "left")
-              .withColumn("y", F.coalesce(F.col("day_confirmed"), F.lit(0)).cast("double"))
-              .withColumn("x", F.col("t").cast("double")))
-    fit = linear_fit(filled, "location_key", "x", "y")
-    fit = fit.join(last, "location_key")
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    ahead = F.col("step").cast("double")
-    return (fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select("location_key", "last_date",
-                    F.date_add("last_date", F.col("step")).alias("forecast_date"),
-                    F.col("step").cast("int").alias("horizon_day"),
-                    F.greatest(F.lit(0.0), F.col("intercept") + slope * ahead)
-                    .alias("forecast_confirmed"),
-                    F.col("slope").alias("daily_trend")))
+    by_date = Window.partitionBy("location_key").orderBy("date")
+    whole = Window.partitionBy("location_key")
+    following = F.lead("date").over(by_date)
+    reported = days.select(
+        "location_key", "date", "day_confirmed", F.max("date").over(whole).alias("last_date"),
+        F.min("date").over(whole).alias("_first"),
+        F.coalesce(F.date_sub(following, 1), F.col("date")).alias("_until"))
+    # Each reported day also brings the empty days up to the next reported one.
+    filled = reported.withColumn("_day", F.explode(F.sequence("date", "_until"))).select(
+        "location_key", "last_date", F.datediff("_day", "last_date").alias("t"),
+        (F.datediff("last_date", "_first") >= 27).alias("_weekly"),
+        F.when(F.col("_day") == F.col("date"), F.col("day_confirmed")).otherwise(0).cast("double").alias("y"))
+    w, t, y = F.pow(F.lit(2.0), F.col("t") / half_life), F.col("t"), F.col("y")
+    weekdays = filled.groupBy("location_key", "last_date", "_weekly", F.when(
+        F.col("_weekly"), F.pmod("t", F.lit(7))).otherwise(0).alias("weekday")).agg(
+        F.sum(w).alias("w"), F.sum(w * t).alias("wt"), F.sum(w * y).alias("wy"),
+        F.sum(w * t * t).alias("wtt"), F.sum(w * t * y).alias("wty"))
+    # A weekday so long ago that its weight is 0 does not occur: the last week always counts.
+    fit = weekdays.groupBy("location_key", "last_date", "_weekly").agg(
+        F.try_divide(F.sum(F.expr("wty - wt * wy / w")), F.sum(F.expr("wtt - wt * wt / w"))).alias("daily_trend"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", F.struct(
+            F.expr("wy / w").alias("y"), F.expr("wt / w").alias("t"))))).alias("_mean"))
+    step = F.col("horizon_day")
+    mean = F.col("_mean")[F.when(F.col("_weekly"), F.pmod(step, F.lit(7))).otherwise(0)]
+    trend = F.coalesce("daily_trend", F.lit(0.0))
+    return (fit.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .select("location_key", "last_date", F.date_add("last_date", step).alias("forecast_date"),
+                    "horizon_day", F.greatest(F.lit(0.0), mean["y"] + trend * (step - mean["t"]))
+                    .alias("forecast_confirmed"), "daily_trend"))
 
 
 def month_start(c: Column | str) -> Column:

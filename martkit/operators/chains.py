@@ -34,7 +34,7 @@ def latest_request_per_source(requests: DataFrame) -> DataFrame:
             .select("from_id", F.col("_latest.to_id").alias("next_id")))
 
 
-def resolve_chains(requests: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def resolve_chains(requests: DataFrame) -> DataFrame:
     """One row per source: ``final_id`` and ``hops``, NULL for both on a cycle."""
     spark = requests.sparkSession
     work_root(spark)
@@ -45,7 +45,7 @@ def resolve_chains(requests: DataFrame, checkpoint_every: int = 4) -> DataFrame:
                      F.lit(1).alias("hops"), F.col("_s").isNull().alias("done")))
     n = edges.count()
     rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    for i in range(rounds):
+    for _ in range(rounds):
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
         nxt = state.select(F.col("from_id").alias("_t"), F.col("target").alias("_tt"),
@@ -56,9 +56,8 @@ def resolve_chains(requests: DataFrame, checkpoint_every: int = 4) -> DataFrame:
                          .alias("target"),
                          F.when(F.col("done"), F.col("hops"))
                          .otherwise(F.col("hops") + F.col("_th")).alias("hops"),
-                         F.when(F.col("done"), True).otherwise(F.col("_td")).alias("done")))
-        if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+                         F.when(F.col("done"), True).otherwise(F.col("_td")).alias("done"))
+                 .checkpoint(eager=True))
     return state.select(
         "from_id",
         F.when(F.col("done"), F.col("target")).alias("final_id"),

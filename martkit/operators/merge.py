@@ -16,6 +16,8 @@ order and history tables, and the planner decides whether to broadcast them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -308,6 +310,17 @@ def dangling_references(t: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def left_behind(t: dict[str, DataFrame], applied: DataFrame) -> DataFrame:
+    """How many stores and email rows, where these tables are given, still name a merged-away source."""
+    gone = applied.select(F.col("from_id").alias("_id"))
+    owners = {"store": "SalesPersonID", "email_address": "BusinessEntityID"}
+    parts = [t[name].join(gone, F.col(owner) == F.col("_id"), "left_semi")
+             .agg(F.count(F.lit(1)).alias("violations"))
+             .select(F.lit(f"{name}_of_merged_source").alias("check_name"), "violations")
+             for name, owner in owners.items() if name in t]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def shared_address_conflicts(requests: DataFrame, links: DataFrame) -> DataFrame:
     """Per request and address: how many other entities link the source's address.
 

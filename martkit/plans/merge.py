@@ -4,13 +4,12 @@ Each function takes a ``SparkSession`` and the folder and returns a
 DataFrame.  The whole job (``merge_sales_people``) validates the requests,
 writes every table's next state into a fresh run folder, checks that no
 reference dangles, and only then writes the completion marker, so readers
-see all seven tables of a run or none of them.  Inputs are never written.
+see all tables of a run or none of them.  Inputs are never written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,14 @@ from pyspark.sql import functions as F
 
 from martkit.operators import merge as M
 from martkit.operators.changes import Stamp
-from martkit.sources.storage import job_folder, publish_run, read_published, work_root
-from martkit.sources.tables import MERGE_TABLES, load_table, load_tables
+from martkit.sources.storage import (
+    input_files,
+    job_folder,
+    publish_run,
+    read_published,
+    work_root,
+)
+from martkit.sources.tables import MERGE_TABLES, load_table, load_tables, table_path
 
 OUTCOME_COLUMNS = ("request_id", "from_id", "to_id", "outcome")
 
@@ -65,7 +70,8 @@ class MergeRun:
         self.spark = spark
         self.tables_dir = tables_dir
         self.mode = mode
-        self.tables = {**_tables(spark, tables_dir), **(extra_tables or {})}
+        self.extra_tables = extra_tables or {}
+        self.tables = {**_tables(spark, tables_dir), **self.extra_tables}
         self.requests = requests if requests is not None else _requests(spark, tables_dir)
         self.stamp = stamp or Stamp(run_time(self.tables, self.requests))
         self.outcomes = M.request_outcomes(self.requests, self.tables["sales_person"],
@@ -84,8 +90,13 @@ class MergeRun:
 
     @property
     def run_id(self) -> str:
-        key = f"{self.tables_dir}|{self.mode}|{self.stamp.tag()}"
-        return hashlib.md5(key.encode()).hexdigest()[:16]
+        """Named after the mode, the input files and the rows of any extra tables."""
+        names = (*MERGE_TABLES, "merge_requests")
+        digest, _ = input_files(self.spark, [table_path(self.tables_dir, n) for n in names])
+        rows = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+                for _, df in sorted(self.extra_tables.items())]
+        extra = [f"{name}_{n}_{total}" for name, (n, total) in zip(sorted(self.extra_tables), rows)]
+        return "-".join([self.mode, self.stamp.tag(), digest, *extra])
 
     def next_states(self) -> dict[str, DataFrame]:
         if self._next is None:
@@ -94,23 +105,28 @@ class MergeRun:
         return self._next
 
 
-def merge_sales_people(spark: SparkSession, tables_dir: str, mode: str = "intended") -> DataFrame:
-    """Validate, merge and publish all seven tables or none; return every request's outcome."""
-    run, folder = published_run(spark, tables_dir, mode)
+def merge_sales_people(spark: SparkSession, tables_dir: str, mode: str = "intended",
+                       extra_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Validate, merge and publish all tables or none; return every request's outcome.
+
+    ``extra_tables`` may hold ``store`` and ``email_address``, which are then
+    published with the seven others.
+    """
+    run, folder = published_run(spark, tables_dir, mode, extra_tables)
     return read_published(spark, folder, "request_outcomes").select(*OUTCOME_COLUMNS)
 
 
-def published_run(spark: SparkSession, tables_dir: str,
-                  mode: str = "intended") -> tuple[MergeRun, str]:
+def published_run(spark: SparkSession, tables_dir: str, mode: str = "intended",
+                  extra_tables: dict[str, DataFrame] | None = None) -> tuple[MergeRun, str]:
     """Run the merge job (or find its complete run) and return the run and its folder."""
-    run = MergeRun(spark, tables_dir, mode)
+    run = MergeRun(spark, tables_dir, mode, extra_tables=extra_tables)
     folder = job_folder(spark, "merge_sales_people", run.run_id)
     publish_merge(run, folder)
     return run, folder
 
 
 def publish_merge(run: MergeRun, folder: str) -> DataFrame:
-    """Write a merge run's outcomes, quarantine, seven next states and audit, then publish.
+    """Write a merge run's outcomes, quarantine, next states and audit, then publish.
 
     The outcomes are written first and the next states are built from the
     written copy, so every table of the run sees the same applied set.
@@ -119,6 +135,7 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
     references a row that does not exist.
     """
     spark = run.spark
+    names = list(run.tables)
 
     def outcomes() -> DataFrame:
         return spark.read.parquet(f"{folder}/request_outcomes")
@@ -135,8 +152,11 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
         return build
 
     def check(paths: dict[str, str]) -> None:
-        written = {n: spark.read.parquet(paths[n]) for n in MERGE_TABLES}
-        bad = [r for r in M.dangling_references(written).collect() if r["violations"] > 0]
+        written = {n: spark.read.parquet(paths[n]) for n in names}
+        found = M.dangling_references(written)
+        if run.extra_tables:
+            found = found.unionByName(M.left_behind(written, M.applied_requests(outcomes())))
+        bad = [r for r in found.collect() if r["violations"] > 0]
         if bad:
             raise DanglingReferencesError(
                 "merge not published; dangling references: "
@@ -145,13 +165,13 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
     tables = {
         "request_outcomes": run.outcomes,
         "quarantine": lambda: outcomes().filter(F.col("outcome") != "applied"),
-        **{name: state(name) for name in MERGE_TABLES},
+        **{name: state(name) for name in names},
         "run_audit": lambda: _audit(spark, run.tables,
-                                    {n: spark.read.parquet(f"{folder}/{n}") for n in MERGE_TABLES},
+                                    {n: spark.read.parquet(f"{folder}/{n}") for n in names},
                                     run.stamp),
     }
     # the outcomes first, then everything built from them, then the audit of the written tables
-    waves = [["request_outcomes"], ["quarantine", *MERGE_TABLES], ["run_audit"]]
+    waves = [["request_outcomes"], ["quarantine", *names], ["run_audit"]]
     publish_run(spark, folder, tables, check=check, waves=waves)
     return read_published(spark, folder, "request_outcomes").select(*OUTCOME_COLUMNS)
 
@@ -168,11 +188,13 @@ def _audit(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, D
     """Rows before and after, and rows carrying the run's stamp, per rewritten table."""
     counts_before = reduce(lambda x, y: x.unionByName(y), [
         before[n].agg(F.count(F.lit(1)).alias("rows_before"))
-        .select(F.lit(n).alias("table_name"), "rows_before") for n in MERGE_TABLES])
+        .select(F.lit(n).alias("table_name"), "rows_before") for n in before])
     counts_after = reduce(lambda x, y: x.unionByName(y), [
         after[n].agg(F.count(F.lit(1)).alias("rows_after"),
-                     F.count_if(F.col("ModifiedDate") == stamp.time_col()).alias("stamped_rows"))
-        .select(F.lit(n).alias("table_name"), "rows_after", "stamped_rows") for n in MERGE_TABLES])
+                     F.count_if(F.col("ModifiedDate") == stamp.time_col()
+                                if "ModifiedDate" in after[n].columns else F.lit(False))
+                     .alias("stamped_rows"))
+        .select(F.lit(n).alias("table_name"), "rows_after", "stamped_rows") for n in before])
     return counts_before.join(counts_after, "table_name").select(
         "table_name", "rows_before", "rows_after", "stamped_rows")
 

@@ -11,6 +11,7 @@ that readers would accept.
 from __future__ import annotations
 
 import hashlib
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from martkit.functions import cleaning as C
 from martkit.functions.sql import register_functions
 from martkit.operators import reporting as R
-from martkit.sources.storage import job_folder, publish_run, read_published
+from martkit.sources.storage import input_files, job_folder, publish_run, read_published
 from martkit.sources.tables import (
     COUNT_COLUMNS,
     REPORTING_REQUIRED,
@@ -29,6 +30,7 @@ from martkit.sources.tables import (
     fill_empty,
     load_table,
     load_tables,
+    table_path,
 )
 
 # The example arguments the parameterised reports run with.
@@ -36,8 +38,14 @@ EXAMPLE_COUNTRY = "Kavellan Republic"
 EXAMPLE_STATE = "NO"
 
 
-def _run_id(tables_dir: str, *parts: str) -> str:
-    return hashlib.md5("|".join((tables_dir, *parts)).encode()).hexdigest()[:16]
+def _view_id(tables_dir: str) -> str:
+    return hashlib.md5(tables_dir.encode()).hexdigest()[:16]
+
+
+def _run(spark: SparkSession, tables_dir: str, job: str, names=REPORTING_TABLES) -> str:
+    """The folder of the job's run over the tables as they are now."""
+    digest, _ = input_files(spark, [table_path(tables_dir, n) for n in names])
+    return job_folder(spark, job, digest)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -73,7 +81,7 @@ def sql_clean_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table cleaned through SQL calls of the registered cleaner."""
     register_functions(spark)
     epi = load_table(spark, tables_dir, "epidemiology")
-    view = f"raw_epidemiology_{_run_id(tables_dir)}"
+    view = f"raw_epidemiology_{_view_id(tables_dir)}"
     epi.createOrReplaceTempView(view)
     return spark.sql(
         "SELECT location_key, date, "
@@ -106,7 +114,7 @@ def raw_text_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = {name: as_text(df) for name, df in _raw(spark, tables_dir).items()}
     check_required(t, REPORTING_REQUIRED)
-    folder = job_folder(spark, "raw_text_intake", _run_id(tables_dir))
+    folder = _run(spark, tables_dir, "raw_text_intake")
     publish_run(spark, folder, {name: fill_empty(df) for name, df in t.items()}, waves=[list(t)])
     return read_published(spark, folder, "location_index")
 
@@ -176,15 +184,17 @@ def incomplete_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.incomplete_candidates(t["location_index"], t["geography"], t["demographics"])
 
 
-def keyed_location_layout(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+def keyed_location_layout(spark: SparkSession, tables_dir: str, bucket_bytes: int = 128 << 20) -> DataFrame:
     """Store the four raw tables bucketed and sorted by ``location_key``, then build the profile.
 
     The same bucket count on every table lets the profile's joins read the
-    tables without an exchange.  Tables are saved in the session catalog
-    under names unique to this input folder.
+    tables without an exchange; it grows with the tables, one bucket for each
+    ``bucket_bytes`` of input.  Tables are saved in the session catalog under
+    names unique to this input.
     """
+    suffix, size = input_files(spark, [table_path(tables_dir, n) for n in REPORTING_TABLES])
+    buckets = max(8, math.ceil(size / bucket_bytes))
     t = _raw(spark, tables_dir)
-    suffix = _run_id(tables_dir, "keyed")
     names = {}
     for name, df in t.items():
         table = f"keyed_{name}_{suffix}"
@@ -206,17 +216,18 @@ def empty_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_empty_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the purged raw daily table as a new table and return it."""
     epi = load_table(spark, tables_dir, "epidemiology")
-    folder = job_folder(spark, "purge_empty_facts", _run_id(tables_dir))
+    folder = _run(spark, tables_dir, "purge_empty_facts", ["epidemiology"])
     publish_run(spark, folder, {"epidemiology_purged": R.purge_empty(epi)})
     return read_published(spark, folder, "epidemiology_purged")
 
 
 def daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed daily fact partitioned by level and return it."""
-    folder = job_folder(spark, "daily_fact", _run_id(tables_dir))
-    publish_run(spark, folder, {"daily_fact": _fact(spark, tables_dir)},
+    folder = _run(spark, tables_dir, "daily_fact", ["epidemiology", "location_index"])
+    fact = _fact(spark, tables_dir)
+    publish_run(spark, folder, {"daily_fact": fact},
                 partition_by={"daily_fact": ["aggregate_level"]})
-    return read_published(spark, folder, "daily_fact").select(*R.FACT_COLUMNS)
+    return read_published(spark, folder, "daily_fact", fact.schema).select(*R.FACT_COLUMNS)
 
 
 def unparsed_fact_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,14 +489,17 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _raw(spark, tables_dir)
     check_required(t, REPORTING_REQUIRED)
-    folder = job_folder(spark, "reporting_refresh", _run_id(tables_dir))
+    folder = _run(spark, tables_dir, "reporting_refresh")
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
+    def fact() -> DataFrame:
+        return spark.read.schema(_fact(spark, tables_dir).schema).parquet(f"{folder}/daily_fact")
+
     def summary(level: str):
         return lambda: R.level_summary(
-            R.totals_from_fact(read("daily_fact").filter(F.col("aggregate_level") == level)),
+            R.totals_from_fact(fact().filter(F.col("aggregate_level") == level)),
             level)
 
     def rep(level: str):
@@ -506,25 +520,31 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.union_reports({lvl: read(f"report_{lvl}") for lvl in R.LEVELS})
 
 
-#: Keeps blanks around names; '' and NULL both become an empty cell.
-PADDED_CSV = {"header": "true", "emptyValue": "", "nullValue": "",
+#: For writing and reading: keeps blanks around names; '' is a quoted cell and NULL an empty one.
+#: A quote inside a name is doubled, as reporting tools expect.
+EXACT_CSV = {"header": "true", "escape": '"',
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def read_exported_csv(spark: SparkSession, folder: str, level: str, schema) -> DataFrame:
+    """The CSV copy of one report, row for row as its Parquet copy."""
+    return spark.read.options(**EXACT_CSV).schema(schema).csv(f"{folder}/csv/report_{level}")
+
+
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three unfiltered reports as Parquet and as CSV with a header; count rows written.
 
     Each report is computed once and saved as Parquet; the CSV copy is
     written from the saved Parquet.  Both formats of all three reports go
-    into one run folder that is only published when complete, so earlier
-    exports are replaced all at once.
+    into one run folder that is only published when complete.  Changed input
+    gets a new run, which replaces the earlier export as a whole.
     """
-    folder = job_folder(spark, "report_export", _run_id(tables_dir))
+    folder = _run(spark, tables_dir, "report_export")
 
     def saved(lvl: str):
         return lambda: spark.read.parquet(f"{folder}/parquet/report_{lvl}")
 
-    csv = ("csv", PADDED_CSV)
+    csv = ("csv", EXACT_CSV)
     tables = {**{f"parquet/report_{lvl}": _report(spark, tables_dir, lvl) for lvl in R.LEVELS},
               **{f"csv/report_{lvl}": saved(lvl) for lvl in R.LEVELS}}
     publish_run(spark, folder, tables,
@@ -533,8 +553,7 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for lvl in R.LEVELS:
         pq = spark.read.parquet(f"{folder}/parquet/report_{lvl}")
-        csv = spark.read.option("header", True).schema(pq.schema).csv(
-            f"{folder}/csv/report_{lvl}")
+        csv = read_exported_csv(spark, folder, lvl, pq.schema)
         for fmt, df in (("parquet", pq), ("csv", csv)):
             parts.append(df.agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(lvl).alias("aggregate_level"), F.lit(fmt).alias("file_format"),

@@ -8,12 +8,15 @@ the same run id overwrites the partial folder and completes it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 MARKER = "_published"
@@ -26,19 +29,24 @@ def read_markers(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints, used for every job's output.
+    """The shared folder that ``spark.checkpoint.dir`` names, used for every job's output.
 
-    On a cluster this must be set (``spark.checkpoint.dir``); only a local
-    session without one gets a fresh folder of its own.
+    It is the same folder in every session, so a later session finds earlier runs
+    and resumes streams.  (Spark's own checkpoints go to a folder of each session
+    below it.)  On a cluster the setting is required; only a local session without
+    one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="martkit-")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    root = tempfile.mkdtemp(prefix="martkit-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
@@ -48,6 +56,20 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{base}/run={_safe(run_id)}" if run_id is not None else base
 
 
+def input_files(spark: SparkSession, paths: Sequence[str]) -> tuple[str, int]:
+    """A digest of path, size and change time of every file under ``paths``, and their total bytes.
+
+    Runs are named after the digest: changed input gets a new run, unchanged
+    input finds the one it has.  Files are listed, not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+             .select("path", "modificationTime", "length"))
+    found = files.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0)),
+        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return hashlib.md5(repr((found[0], found[2])).encode()).hexdigest()[:16], found[1]
+
+
 def _safe(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z_.-]", "_", str(text))
 
@@ -140,7 +162,11 @@ def _write_all(frames: Mapping[str, DataFrame], paths: Mapping[str, str],
         raise errors[0]
 
 
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, folder: str, name: str,
+                   schema: StructType | None = None) -> DataFrame:
+    """One table of a complete run; ``schema`` is needed where the table may have no rows and
+    is partitioned, since it then has no file to take the columns from."""
     if not is_published(spark, folder):
         raise FileNotFoundError(f"no complete run in {folder}")
-    return spark.read.parquet(f"{folder}/{name}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder}/{name}")

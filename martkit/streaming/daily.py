@@ -31,8 +31,8 @@ def daily_fact_sink(stream: DataFrame, index: DataFrame, folder: str) -> DataFra
          .partitionBy("aggregate_level")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    spark = stream.sparkSession
-    return spark.read.parquet(f"{folder}/daily_fact").select(*R.FACT_COLUMNS)
+    return (stream.sparkSession.read.schema(fact.schema).parquet(f"{folder}/daily_fact")
+            .select(*R.FACT_COLUMNS))
 
 
 def running_totals(stream: DataFrame, index: DataFrame, folder: str) -> DataFrame:
@@ -41,19 +41,18 @@ def running_totals(stream: DataFrame, index: DataFrame, folder: str) -> DataFram
     The aggregation state lives in the checkpoint's state store, so totals
     do not depend on how rows were split into micro-batches.  Every batch
     writes the complete current totals to its own snapshot folder and marks
-    it when finished; readers take the newest marked snapshot.
+    it when finished; readers take the newest marked snapshot.  Rows are summed
+    by key first, so a hot location meets the index as one row.
     """
-    totals = (R.active_facts(R.purge_empty(stream))
-              .join(R.locations(index).select("location_key", "aggregate_level"),
-                    "location_key")
-              .groupBy("location_key", "aggregate_level")
+    levels = R.locations(index).select("location_key", "aggregate_level")
+    totals = (R.active_facts(R.purge_empty(stream)).groupBy("location_key")
               .agg(F.sum("new_confirmed").alias("new_confirmed_sum"),
                    F.sum("new_deceased").alias("new_deceased_sum"),
                    F.sum("new_tested").alias("new_tested_sum")))
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/snapshots/batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(f"{target}/totals")
+        batch.join(levels, "location_key").write.mode("overwrite").parquet(f"{target}/totals")
         mark_published(batch.sparkSession, target, ["totals"])
 
     q = (totals.writeStream.outputMode("complete")
@@ -106,7 +105,9 @@ def closed_monthly_trend(stream: DataFrame, index: DataFrame, folder: str,
          .option("path", f"{folder}/monthly")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    out = stream.sparkSession.read.parquet(f"{folder}/monthly")
+    out = stream.sparkSession.read.schema(monthly.select(
+        "location_key", "country_name", "month_start", "sum_new_confirmed", "sum_new_deceased",
+        "rows").schema).parquet(f"{folder}/monthly")
     return out.select(
         "location_key", "country_name",
         F.year("month_start").alias("year"), F.month("month_start").alias("month_number"),

@@ -46,9 +46,3 @@ def latest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
             [], "request_id bigint, from_id bigint, to_id bigint, outcome string")
     newest = marks.agg(F.max("run")).first()[0]
     return spark.read.parquet(f"{newest}/request_outcomes").select(*OUTCOME_COLUMNS)
-
-
-def latest_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    marks = read_markers(spark, f"{folder}/runs/batch=*/_published")
-    newest = marks.agg(F.max("run")).first()[0]
-    return spark.read.parquet(f"{newest}/{name}")

@@ -10,23 +10,24 @@ from martkit.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 bytes_per_batch: str = "1t") -> DataFrame:
     """Stream the Parquet files of table ``name`` with its batch schema.
 
     A table stored as a folder of files streams that folder; a table stored
     as one local file streams its parent folder filtered to that file name.
-    ``files_per_batch`` caps how many new files one micro-batch takes.
+    One micro-batch takes all waiting files up to ``bytes_per_batch``.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if os.path.isfile(path):
         return (reader.option("pathGlobFilter", os.path.basename(path))
                 .parquet(os.path.dirname(path)))
     return reader.parquet(path)
 
 
-def stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream every Parquet file that lands in ``folder``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def stream_folder(spark: SparkSession, folder: str, schema,
+                  bytes_per_batch: str = "1t") -> DataFrame:
+    """Stream every Parquet file that lands in ``folder``, up to ``bytes_per_batch`` at a time."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(folder))

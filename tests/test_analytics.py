@@ -52,19 +52,34 @@ def test_quantiles_are_data_values_near_their_rank(spark, tables):
             assert min(abs(p - target) for p in positions) <= tol + 1
 
 
-def test_forecast_matches_least_squares_line(spark):
-    # a made-up series: a straight line with a little noise, then one quiet day
+def forecast(spark, ys):
+    """Fourteen forecasts for a made-up series of consecutive days."""
     start = dt.date(2021, 1, 1)
-    ys = [10 + 3 * i + (i % 3) for i in range(40)]
-    rows = [("X", start + dt.timedelta(days=i), y) for i, y in enumerate(ys)]
+    rows = [("X", start + dt.timedelta(days=i), y) for i, y in enumerate(ys) if y is not None]
     days = spark.createDataFrame(rows, "location_key string, date date, day_confirmed bigint")
-    out = A.trend_forecast(days, horizon=14, history=28).orderBy("horizon_day").collect()
+    out = A.trend_forecast(days).orderBy("horizon_day").collect()
     assert [r["horizon_day"] for r in out] == list(range(1, 15))
-    x = np.arange(-27, 1, dtype=float)
-    slope, intercept = np.polyfit(x, np.array(ys[-28:], dtype=float), 1)
-    for r in out:
-        assert r["forecast_confirmed"] == pytest.approx(max(0.0, intercept + slope * r["horizon_day"]))
-        assert r["forecast_date"] == start + dt.timedelta(days=39 + r["horizon_day"])
+    assert [r["forecast_date"] for r in out] == [start + dt.timedelta(days=len(ys) - 1 + h) for h in range(1, 15)]
+    return [r["forecast_confirmed"] for r in out]
+
+
+def test_forecast_continues_lines_and_weekly_patterns(spark):
+    assert forecast(spark, [10 + 3 * i for i in range(60)]) == pytest.approx([10 + 3 * i for i in range(60, 74)])
+    week = [100, 90, 80, 85, 95, 20, None]  # no rows on the seventh day
+    expected = [week[i % 7] or 0 for i in range(69, 83)]
+    assert forecast(spark, [week[i % 7] for i in range(69)]) == pytest.approx(expected, abs=1e-6)
+    assert forecast(spark, [7]) == [7.0] * 14
+
+
+def test_forecast_matches_least_squares_over_the_whole_history(spark):
+    ys = [200 - i + (i * i) % 11 for i in range(90)]
+    t = np.arange(-89, 1)
+    columns = np.column_stack([t, *[(t % 7 == d) for d in range(7)]]).astype(float)
+    root = 2.0 ** (t / 56)  # the square root of the weights
+    fit = np.linalg.lstsq(columns * root[:, None], np.array(ys) * root, rcond=None)[0]
+    expected = [max(0.0, fit[0] * h + fit[1 + h % 7]) for h in range(1, 15)]
+    assert forecast(spark, ys) == pytest.approx(expected)
+    assert forecast(spark, [900] * 30 + ys[30:]) != pytest.approx(expected)  # old days count
 
 
 def test_rolling_window_counts_missing_days_as_zero(spark):

@@ -5,11 +5,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import merge_tables
 from martkit.operators import merge as M
 from martkit.operators.changes import Stamp
 from martkit.plans import merge as P
+from martkit.sources.storage import read_published
 from martkit.sources.tables import MERGE_TABLES, load_tables
 
 STAMP = Stamp(dt.datetime(2024, 1, 1))
@@ -197,3 +199,22 @@ def test_stores_and_email_addresses(spark, example):
     assert got[500]["ModifiedDate"] == STAMP.time and got[500]["rowguid"] != "g500"
     assert (got[501]["rowguid"], got[501]["ModifiedDate"]) == ("g501", seed)
     assert rows(t["email_address"], "EmailAddressID") == [(3,), (4,)]
+    # a merge given both tables publishes them with the other seven
+    extra = {"store": store, "email_address": email}
+    P.merge_sales_people(spark, example, extra_tables=extra)
+    run, folder = P.published_run(spark, example, extra_tables=extra)
+    published = {n: read_published(spark, folder, n) for n in [*MERGE_TABLES, *extra]}
+    assert rows(published["email_address"], "EmailAddressID") == [(3,), (4,)]
+    assert {r["SalesPersonID"] for r in published["store"].collect()} == {2, None}
+    assert read_published(spark, folder, "run_audit").count() == 9
+    left = {r["check_name"]: r["violations"] for r in M.left_behind(run.tables, run.applied).collect()}
+    assert left == {"store_of_merged_source": 1, "email_address_of_merged_source": 2}
+
+
+def test_new_requests_get_a_new_run(spark, tmp_path):
+    folder = merge_tables(spark, str(tmp_path), requests=[(1, 1, 2, 2)])
+    assert P.merge_sales_people(spark, folder).count() == 1
+    more = spark.read.parquet(f"{folder}/merge_requests.parquet").union(
+        spark.read.parquet(f"{folder}/merge_requests.parquet").withColumn("request_id", F.col("request_id") + 1))
+    more.checkpoint().write.mode("overwrite").parquet(f"{folder}/merge_requests.parquet")
+    assert P.merge_sales_people(spark, folder).count() == 2

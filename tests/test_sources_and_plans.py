@@ -1,5 +1,8 @@
 """Intake, sinks, publishing and the shape of the physical plans."""
 
+import shutil
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,12 +68,46 @@ def test_concurrent_waves_publish_all_or_nothing(spark, tmp_path):
     assert [storage.read_published(spark, folder, n).count() for n in "abc"] == [3, 3, 7]
 
 
-def test_export_round_trip_keeps_empty_names_and_decimals(spark, data_root):
-    tables = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exported_csv_reads_back_as_the_parquet_rows(spark, data_root, folder):
+    from collections import Counter
+
+    tables = f"{data_root}/{folder}"
     counts = {(r[0], r[1]): r[2] for r in P.report_export(spark, tables).collect()}
+    run = P._run(spark, tables, "report_export")
     for lvl in R.LEVELS:
-        n = P._report(spark, tables, lvl).count()
-        assert counts[(lvl, "parquet")] == counts[(lvl, "csv")] == n
+        saved = spark.read.parquet(f"{run}/parquet/report_{lvl}")
+        exported = P.read_exported_csv(spark, run, lvl, saved.schema)
+        rows = Counter(tuple(r) for r in saved.collect())
+        assert Counter(tuple(r) for r in exported.collect()) == rows
+        assert counts[(lvl, "parquet")] == counts[(lvl, "csv")] == sum(rows.values())
+
+
+def copy_tables(source, target):
+    shutil.copytree(source, target, copy_function=shutil.copyfile)
+    target.chmod(0o755)
+    return str(target)
+
+
+def test_saved_jobs_follow_their_input(spark, data_root, tmp_path):
+    tables = copy_tables(f"{data_root}/sf0.001", tmp_path / "tables")
+    assert storage.work_root(spark) == spark.conf.get("spark.checkpoint.dir")
+    jobs = [P.purge_empty_facts, P.daily_fact, P.reporting_refresh]
+    before = [job(spark, tables) for job in jobs]
+    counts = [df.count() for df in before]
+    assert all(counts)
+    assert P.daily_fact(spark, tables).inputFiles() == before[1].inputFiles()  # unchanged: the same run
+    feed = pd.read_parquet(f"{tables}/epidemiology.parquet")
+    pd.concat([feed, feed]).to_parquet(f"{tables}/epidemiology.parquet", index=False)
+    assert P.purge_empty_facts(spark, tables).count() == 2 * counts[0]
+    assert P.daily_fact(spark, tables).count() == 2 * counts[1]
+    cases = F.sum("new_confirmed_sum")
+    assert P.reporting_refresh(spark, tables).agg(cases).first()[0] == 2 * before[2].agg(cases).first()[0]
+    # a feed without a single active row
+    feed[["new_confirmed", "new_deceased", "new_tested"]] = "0"
+    feed.to_parquet(f"{tables}/epidemiology.parquet", index=False)
+    assert P.daily_fact(spark, tables).count() == 0
+    assert P.reporting_refresh(spark, tables).count() == 0
 
 
 def test_bucketed_layout_joins_without_exchange(spark, data_root):
@@ -122,9 +159,8 @@ def test_fact_preview_is_a_sub_multiset_of_the_feed(spark, data_root, folder):
     assert sum(small.values()) == 5 and not small - feed
 
 
-def test_exported_csv_keeps_blanks_around_names(spark, scratch):
-    rows = [(2, None), (3, " Ost "), (4, 'a "b", c')]
-    spark.createDataFrame(rows, "id int, name string").write.options(
-        **P.PADDED_CSV).csv(f"{scratch}/names")
-    back = spark.read.option("header", True).schema("id int, name string").csv(f"{scratch}/names")
+def test_exported_csv_keeps_names_exactly(spark, scratch):
+    rows = [(1, ""), (2, None), (3, " Ost "), (4, 'a "b", c')]
+    spark.createDataFrame(rows, "id int, name string").write.options(**P.EXACT_CSV).csv(f"{scratch}/names")
+    back = spark.read.options(**P.EXACT_CSV).schema("id int, name string").csv(f"{scratch}/names")
     assert sorted(map(tuple, back.collect())) == rows
