@@ -520,9 +520,9 @@ def reporting_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.union_reports({lvl: read(f"report_{lvl}") for lvl in R.LEVELS})
 
 
-#: For writing and reading: keeps blanks around names; '' is a quoted cell and NULL an empty one.
-#: A quote inside a name is doubled, as reporting tools expect.
-EXACT_CSV = {"header": "true", "escape": '"',
+#: For writing and reading: keeps blanks, quotes and line breaks in names.  NULL is written
+#: as \N, because Spark reads both an empty cell and a quoted empty one as the null value.
+EXACT_CSV = {"header": "true", "escape": '"', "nullValue": r"\N", "multiLine": "true",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -10,7 +10,7 @@ from martkit.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 bytes_per_batch: str = "1t") -> DataFrame:
+                 bytes_per_batch: int = 1 << 40) -> DataFrame:
     """Stream the Parquet files of table ``name`` with its batch schema.
 
     A table stored as a folder of files streams that folder; a table stored
@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,
-                  bytes_per_batch: str = "1t") -> DataFrame:
+                  bytes_per_batch: int = 1 << 40) -> DataFrame:
     """Stream every Parquet file that lands in ``folder``, up to ``bytes_per_batch`` at a time."""
     return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(folder))

@@ -160,7 +160,7 @@ def test_fact_preview_is_a_sub_multiset_of_the_feed(spark, data_root, folder):
 
 
 def test_exported_csv_keeps_names_exactly(spark, scratch):
-    rows = [(1, ""), (2, None), (3, " Ost "), (4, 'a "b", c')]
+    rows = [(1, ""), (2, None), (3, " Ost "), (4, 'a "b", c'), (5, "two\nlines")]
     spark.createDataFrame(rows, "id int, name string").write.options(**P.EXACT_CSV).csv(f"{scratch}/names")
     back = spark.read.options(**P.EXACT_CSV).schema("id int, name string").csv(f"{scratch}/names")
     assert sorted(map(tuple, back.collect())) == rows
