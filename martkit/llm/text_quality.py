@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 GAP = r"[ \t-\r]+"
 _GAPS = " \t\n\x0b\x0c\r"
-WINDOW = 8
+WINDOW = 8  # words, a power of two
 CLASSES = ("other", "capital", "digit", "mark", "gap")
 #: Shorter texts have histograms too coarse to judge.
 MIN_WORDS = 50
@@ -33,7 +33,7 @@ def measure(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_GAPS)) != "")
     length = F.length(text)
     return (docs.withColumns({"n_words": F.size("words").cast("long"), "_length": length, "_lines": lines,
-                              "word_chars": _without(text, GAP).cast("long"),
+                              "word_chars": F.length(F.array_join("words", "")).cast("long"),
                               "n_symbols": (length - _without(text, "[#*$%&|<>]+")).cast("long"),
                               "capital": length - _without(text, r"\p{Lu}+"),
                               "digit": length - _without(text, r"\p{N}+"),
@@ -46,10 +46,15 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_repeat_words``: words inside windows of 8 words found twice or more in the text."""
-    last = F.size("words") - WINDOW
-    hashes = F.when(last >= 1, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        *[F.get("words", i + k) for k in range(WINDOW)])))
-    docs = docs.withColumn("_windows", hashes)
+    # A window's hash comes from those of its halves, so each word is hashed once.
+    docs = docs.withColumn("_windows", F.transform("words", lambda w: F.xxhash64(w)))
+    width = 1
+    while width < WINDOW:
+        docs = docs.withColumn("_windows", F.transform("_windows", lambda h, i: F.xxhash64(
+            h, F.get("_windows", i + width))))
+        width *= 2
+    whole = F.greatest(F.lit(0), F.size("words") - WINDOW + 1)
+    docs = docs.withColumn("_windows", F.slice("_windows", F.lit(1), whole))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     docs = docs.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform(
         "_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -105,7 +110,8 @@ def add_distances(docs: DataFrame, references: list[dict]) -> DataFrame:
                                for c, q in zip(CLASSES, r["classes"])), F.lit(0.0)) + (sum(r["classes"]) - 1))
                 for r in references]
     vocabulary = sorted({w for r in references for w in r["words"]})
-    docs = docs.withColumn("_common", F.filter(F.transform("words", F.lower), lambda w: w.isin(vocabulary)))
+    docs = docs.withColumn("_common", F.filter(
+        F.split(F.lower(F.array_join("words", " ")), " "), lambda w: w.isin(vocabulary)))
     docs = docs.withColumn("_shares", F.transform(F.array_distinct("_common"), lambda w: F.struct(
         w.alias("word"), (F.size(F.filter("_common", lambda v: v == w)) / F.col("n_words")).alias("p"))))
     rest = 1 - F.size("_common") / F.col("n_words")
