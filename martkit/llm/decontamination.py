@@ -1,6 +1,6 @@
 """Finding training documents that hold copies of benchmark items, edited ones included.
 
-Rare runs of words (seeds) shared with an item point to a passage of a document.
+Runs of words (seeds) shared with an item point to a passage of a document.
 A Smith-Waterman alignment of the item with that passage then tells how much of
 the item is there, whatever words were replaced, added or left out.
 """
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.saved import document_key, saved
+from martkit.llm.saved import document_key
 
 SEED_WORDS = 5
 MIN_SCORE = 0.6
@@ -61,19 +61,16 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
                      min_score: float = MIN_SCORE) -> DataFrame:
     """``document, item_id, score`` for each document that holds a copy of an item.
 
-    ``document`` is the document's ``document_key``.  Each item is looked up by the
-    half of its seeds that is rarest among the documents, so common phrases start
-    no alignment, and no item is left without seeds.  Null texts and items of fewer
-    than ``seed_words`` words match nothing; repeated rows count once.
+    ``document`` is the document's ``document_key``.  Every seed that a document shares
+    with an item points to a passage, however many other documents hold it too; passages
+    that lack too many of the item's words to reach ``min_score`` are not aligned.  Null
+    texts and items of fewer than ``seed_words`` words match nothing; repeated rows count
+    once.
     """
     benchmark = items.select("item_id", words_of(F.col("text")).alias("words")).distinct()
-    seeds = _seeds(benchmark, seed_words)
-    hits = saved(_seeds(docs.select(document_key().alias("document"), words_of(F.col("text")).alias("words")),
-                        seed_words).join(seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
-    counted = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed")
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("n", 0.5, 10_000).alias("usual"))
-    rare = counted.join(usual, "item_id").where("n <= usual").select("item_id", "seed", F.col("at").alias("item_at"))
-    places = (hits.join(rare, "seed").groupBy("document", "item_id")
+    seeds = _seeds(benchmark, seed_words).withColumnRenamed("at", "item_at")
+    spread = _seeds(docs.select(document_key().alias("document"), words_of(F.col("text")).alias("words")), seed_words)
+    places = (spread.join(seeds, "seed").groupBy("document", "item_id")
               .agg(F.collect_set(F.floor((F.col("at") - F.col("item_at")) / _PLACE_WORDS).cast("int"))
                    .alias("places")))
     texts = docs.select(document_key().alias("document"), "text")
@@ -85,10 +82,16 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
 
     def passage(place: Column) -> Column:
         start = F.greatest(F.lit(0), (place - 1) * _PLACE_WORDS)
-        return F.array_join(F.slice("words", start + 1, F.size("item") + 3 * _PLACE_WORDS), " ")
+        return F.slice("words", start + 1, F.size("item") + 3 * _PLACE_WORDS)
 
-    scored = passages.select("document", "item_id", F.arrow_udf(_best_score, "double")(
-        F.array_join("item", " "), F.transform("places", passage)).alias("score"))
+    def may_reach(words: Column) -> Column:
+        # Each item word that the passage lacks costs at least its share of the score.
+        return 1 - F.size(F.array_except("item", words)) / F.size("item") >= min_score - 1e-9
+
+    likely = passages.select("document", "item_id", "item", F.filter(
+        F.transform("places", passage), may_reach).alias("passages")).where(F.size("passages") > 0)
+    scored = likely.select("document", "item_id", F.arrow_udf(_best_score, "double")(
+        F.array_join("item", " "), F.transform("passages", lambda words: F.array_join(words, " "))).alias("score"))
     return scored.where(F.col("score") >= min_score).groupBy("document", "item_id").agg(F.max("score").alias("score"))
 
 

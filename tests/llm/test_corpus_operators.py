@@ -118,6 +118,17 @@ def test_edited_benchmark_copies_are_found(spark, odd):
     assert kept.count() == 1 + len(ODD) and kept.columns == docs.columns
 
 
+def test_edited_benchmark_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(7)
+    item = words(rng, 40)
+    edited = " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(item.split()))
+    texts = [item, edited, f"{words(rng, 30)} {' '.join(item.split()[:6])} {words(rng, 60)}"]  # made-up copies
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = {r.document.id: r.score for r in decontamination.benchmark_copies(docs, benchmark).collect()}
+    assert set(found) == {0, 1} and found[0] == 1 and 0.7 < found[1] < 0.8
+
+
 def test_repeated_passages_stay_once(spark, odd):
     passage = "One made up line. Then a second one. And a third."
     rows = [(1, f"Start here. {passage} End.", "en", "a"), (2, f"Else.\n{passage} Other end.", "en", "b")]
