@@ -29,7 +29,12 @@ _ips = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+").finditer
 _cards = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phones = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _digits = re.compile(r"[^0-9]").sub
-_identifier_like = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*").finditer
+_OPENING, _CLOSING = "\"'([{<", "\"')]}>.,;:!?"
+# Groups of digits, in brackets or not.  After a blank a single digit starts something else ("0199 2 times").
+_NUMBER = (r"(?:\([0-9]++\)|[0-9]++)(?:[.-](?:\([0-9]++\)|[0-9]++)|\([0-9]++\)|(?<=\))[0-9]++"
+           r"| (?:- )?(?:\([0-9]++\)|[0-9]{2,}+))*")
+_identifier_like = re.compile(
+    rf"(?<!\S)(?:[\"'(\[{{<]*?(?P<number>{_NUMBER})(?=[\"')\]}}>.,;:!?]*+(?!\S))|[^\s0-9@]*+[0-9@]\S*)").finditer
 _CONTEXT_CHARS = 80
 
 
@@ -69,19 +74,29 @@ def _with_contexts(text: str) -> list[dict]:
     """Seeds and, with kind -1, other strings that look like identifiers, each with its context."""
     seeds = pattern_spans(text)
     covered = sorted((s, e) for _, s, e in seeds)
-    found, i = list(seeds), 0
-    for m in _identifier_like(text):
-        start = m.start() + len(m[0]) - len(m[0].lstrip("\"'([{<"))
-        end = m.end() - len(m[0]) + len(m[0].rstrip("\"')]}>.,;:!?"))
+    found, parts, done, i = list(seeds), [], 0, 0
+    for start, end in covered:  # digits of seeds join no other number
+        parts += [text[done:start], "\0" * (end - max(start, done))]
+        done = max(done, end)
+    for m in _identifier_like("".join(parts) + text[done:]):
+        start, end = m.span("number")
+        if start < 0:
+            start = m.start() + len(m[0]) - len(m[0].lstrip(_OPENING))
+            end = m.end() - len(m[0]) + len(m[0].rstrip(_CLOSING))
         while i < len(covered) and covered[i][1] <= start:
             i += 1
         if start < end and (i == len(covered) or covered[i][0] >= end):
             found.append((-1, start, end))
-    return [{"kind": kind, "start": start, "end": end, "value": text[start:end],
-             "context": " ".join(text[max(0, start - _CONTEXT_CHARS):start].lower().split()[-2:])}
+    return [{"kind": kind, "start": start, "end": end, "value": text[start:end], "context": _context(text, start)}
             for kind, start, end in found]
 
 
+def _context(text: str, start: int) -> str:
+    """The two words before a value and its opening brackets or quotes."""
+    before = text[max(0, start - _CONTEXT_CHARS):start].rstrip(_OPENING)
+    return " ".join(before.lower().split()[-2:])
+
+
 def scan(text: Column) -> Column:
     """What ``learn_identifiers`` needs to know of each whole text; a null text has nothing."""
     return F.arrow_udf(_scan, f"array<{_FOUND}>")(text)

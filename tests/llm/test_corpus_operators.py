@@ -60,6 +60,17 @@ def test_contexts_of_known_identifiers_find_new_ones(spark, odd):
     assert not new.base_spans and new.masked == "so call me at [PHONE] or not" and new.document == "kept"
 
 
+def test_contexts_find_numbers_written_in_groups(spark):
+    # Invented numbers in the forms that people write them.
+    texts = [f"please call me at +1 555 010 {i:04}" for i in range(20)]
+    forms = ["555 010 0199", "(555) 010-0199", "1 (555) 010 0199", "555.010.0199"]
+    texts += [f"so call me at {n} 2 times" for n in forms] + ["so call me at (555 010 0199)."]
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    found = identifiers.learn_identifiers(docs.withColumn("found", identifiers.scan(F.col("text"))))
+    masked = found.where("doc_id >= 20").orderBy("doc_id").select(identifiers.mask(F.col("text"), F.col("spans")))
+    assert [r[0] for r in masked.collect()] == ["so call me at [PHONE] 2 times"] * 4 + ["so call me at ([PHONE])."]
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd):
     rng = random.Random(3)
     base = words(rng, 400).split()
