@@ -3,8 +3,8 @@
 Emails, IP addresses, card and phone numbers that match a fixed pattern are the
 seeds.  The two words in front of a seed form a lexical pattern.  Spark scores
 the graph of patterns and the values they introduce: a pattern is as good as the
-share of its values that are identifiers, and a value is as good as its best
-pattern.  Patterns that end up with a high score point out further identifiers
+share of its values that are identifiers, and a value is as good as the best
+other pattern that introduces it.  Patterns that end up with a high score point out further identifiers
 that no fixed pattern matches, such as a local phone number after "call me at".
 """
 
@@ -121,10 +121,15 @@ def score_patterns(found: DataFrame, rounds: int = 3, min_seeds: int = 3) -> Dat
     patterns = saved(support.withColumn("score", F.col("seeds") / F.col("values")), "patterns")
     unknown = edges.where("seed < 0").select("context", "value")
     for _ in range(rounds - 1):
-        # A value that good patterns introduce elsewhere speaks for this pattern too.
-        values = unknown.join(patterns, "context").groupBy("value", "kind").agg(F.max("score").alias("belief"))
-        gained = (unknown.join(values, "value").groupBy("context", "kind")
-                  .agg(F.sum("belief").alias("gained")))
+        # A value that good patterns introduce elsewhere speaks for this pattern too.  The pattern's own
+        # score says nothing new, so a value's best pattern takes its belief from the second best.
+        scored = saved(unknown.join(patterns.select("context", "kind", "score"), "context"), "scored")
+        best = scored.groupBy("value", "kind").agg(F.max(F.struct("score", "context")).alias("best"))
+        ranked = scored.join(best, ["value", "kind"])
+        others = ranked.where("context <> best.context").groupBy("value", "kind").agg(F.max("score").alias("second"))
+        gained = (ranked.join(others, ["value", "kind"])
+                  .groupBy("context", "kind").agg(F.sum(F.when(F.col("context") == F.col("best.context"), F.col("second"))
+                                                        .otherwise(F.col("best.score"))).alias("gained")))
         patterns = saved(patterns.drop("score").join(gained, ["context", "kind"], "left").withColumn(
             "score", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("values")).drop("gained"), "patterns")
     return patterns.select("context", "kind", "score")

@@ -71,6 +71,16 @@ def test_contexts_find_numbers_written_in_groups(spark):
     assert [r[0] for r in masked.collect()] == ["so call me at [PHONE] 2 times"] * 4 + ["so call me at ([PHONE])."]
 
 
+def test_contexts_do_not_vouch_for_themselves(spark):
+    # Invented values: "order number" introduces as many ordinary numbers as phone numbers.
+    rows = [("order number", f"+1 555 010 {i:04}", 3) for i in range(4)]
+    rows += [("order number", str(i), -1) for i in range(4)]
+    rows += [("call me", f"+1 555 020 {i:04}", 3) for i in range(4)] + [("call me", "0", -1)]
+    found = spark.createDataFrame(rows, "context string, value string, kind int")
+    scores = {r.context: r.score for r in identifiers.score_patterns(found).collect()}
+    assert 0.5 < scores["order number"] < 0.65 and 0.8 < scores["call me"] < 1
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd):
     rng = random.Random(3)
     base = words(rng, 400).split()
