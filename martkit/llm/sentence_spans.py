@@ -1,59 +1,131 @@
 """Removing passages that other documents, or the same one, already hold.
 
-Every run of several consecutive sentences is hashed.  A run found more than once
-in the corpus stays where it stands first, in order of document and position; the
-sentences of its other occurrences are removed.
+Two kinds of runs are hashed: several consecutive sentences, however short, and
+windows of words, which also find passages of few long sentences, passages that
+start or end inside a sentence, and text without punctuation.  A run found more than
+once in the corpus stays where it stands first, in order of document and position;
+its other occurrences are removed.
 """
 
 from __future__ import annotations
 
+import re
+from hashlib import blake2b
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.saved import document_key, saved
 
 RUN_SENTENCES = 3
+WINDOW = 32  # words, a power of two
+#: Of so many consecutive windows at least one is hashed, chosen by content alone, so two
+#: copies of WINDOW + STEP - 1 = 47 words or more always share one.
+STEP = 16
+
+_RUN = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+_sentence_ends = re.compile(r"(?<=[.!?][ \t-\r])|(?<=\n)").finditer
+_words = re.compile(r"\S+").finditer
+
+
+def sentences(text: str) -> list[tuple[int, int]]:
+    """Start and end of each sentence, with the white space after it; blank ones are left out."""
+    bounds = [0, *(m.start() for m in _sentence_ends(text)), len(text)]
+    return [(s, e) for s, e in zip(bounds, bounds[1:]) if s < e and not text[s:e].isspace()]
+
 
+def sentence_runs(text: str, run: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of every ``run`` sentences; a text of fewer is one run."""
+    found = sentences(text)
+    bare = [text[s:e].strip() for s, e in found]
+    run = min(run, len(found))
+    return [(int.from_bytes(blake2b("\n".join(bare[k:k + run]).encode(), digest_size=8).digest(), "big", signed=True),
+             found[k][0], found[k + run - 1][1]) for k in range(len(found) - run + 1 if run else 0)]
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text with the white space after them; joined, they are the text again."""
-    return F.split(text, r"(?<=[.!?]\s)|(?<=\n)")
 
+def word_runs(text: str) -> np.ndarray:
+    """Rows of hash, start and end for the chosen windows of words, with the white space after them."""
+    words = text.split()
+    if len(words) < WINDOW:
+        return np.empty((0, 3), np.int64)
+    hashes = np.array([crc32(w.encode()) for w in words], np.uint64)
+    width = 1
+    while width < WINDOW:  # a window's hash comes from those of its halves
+        hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]) * np.uint64(0xD6E8FEB86659FD93)
+        hashes ^= hashes >> np.uint64(32)
+        width *= 2
+    step = min(STEP, len(hashes))
+    chosen = np.lib.stride_tricks.sliding_window_view(hashes, step).argmin(axis=1)
+    chosen += np.arange(len(chosen))
+    chosen = chosen[np.diff(chosen, prepend=-1) > 0]  # the least of the next windows never lies further left
+    starts = np.array([m.start() for m in _words(text)] + [len(text)])
+    return np.column_stack([hashes[chosen].view(np.int64), starts[chosen], starts[chosen + WINDOW]])
 
-def repeated_sentences(docs: DataFrame, run: int = RUN_SENTENCES) -> DataFrame:
-    """``document, removed``: for each document (``document_key``) the positions of repeated sentences.
 
-    Sentences are compared without the white space around them, and empty ones do not
-    count.  Texts of fewer than ``run`` sentences have no runs and stay whole.
+def repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES) -> DataFrame:
+    """``document, removed``: for each document (``document_key``) the spans held elsewhere, sorted.
+
+    Words and sentences are compared without the white space around them.
     """
-    pieces = F.filter(F.transform(sentences(F.col("text")), lambda s, i: F.struct(F.btrim(s).alias("s"), i.alias("i"))),
-                      lambda p: F.regexp_replace(p["s"], r"\s+", "") != "")
-    split = docs.select(document_key().alias("document"), pieces.alias("pieces"))
-    last = F.size("pieces") - run
-    runs = F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
-        F.xxhash64(*[F.get("pieces", k + j)["s"] for j in range(run)]).alias("hash"),
-        F.get("pieces", k)["i"].alias("start"), F.get("pieces", k + run - 1)["i"].alias("end")))
-    found = saved(split.where(last >= 0).select("document", F.inline(runs)), "runs")
+    def runs(texts: pa.Array) -> pa.Array:
+        ends, parts = [0], [np.empty((0, 3), np.int64)]
+        for text in texts:
+            text = text.as_py()
+            found = [np.array(sentence_runs(text, run), np.int64).reshape(-1, 3), word_runs(text)]
+            ends.append(ends[-1] + sum(map(len, found)))
+            parts += found
+        columns = np.concatenate(parts).T
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _RUN)], fields=list(_RUN)))
+
+    find = F.arrow_udf(runs, "array<struct<hash:long,start:int,end:int>>")
+    found = saved(docs.where("text is not null").select(
+        document_key().alias("document"), F.inline(find("text"))), "runs")
     place = F.struct("document", "start")
     # Minimum and maximum combine before the shuffle, however common a run is.
     repeated = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where("first <> last").select("hash", "first"))
     later = found.join(repeated, "hash").where(place != F.col("first"))
-    return later.groupBy("document").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(
-        F.sequence("start", "end"))))).alias("removed"))
+    return later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans, and how many of its sentences lose words."""
+    rows = []
+    for text, removed in zip(texts.to_pylist(), spans.to_pylist()):
+        if not removed:
+            rows.append(None)
+            continue
+        merged = []
+        for start, end in ((s["start"], s["end"]) for s in removed):
+            if merged and start <= merged[-1][1]:
+                merged[-1][1] = max(end, merged[-1][1])
+            else:
+                merged.append([start, end])
+        kept = [text[a:b] for a, b in zip([0, *(e for _, e in merged)], [*(s for s, _ in merged), len(text)])]
+        n, i = 0, 0
+        for start, end in sentences(text):
+            while i < len(merged) and merged[i][1] <= start:
+                i += 1
+            n += i < len(merged) and merged[i][0] < end
+        rows.append({"text": "".join(kept), "n": n})
+    return pa.array(rows, pa.struct([("text", pa.string()), ("n", pa.int64())]))
 
 
 def without_repeated_sentences(docs: DataFrame, run: int = RUN_SENTENCES) -> DataFrame:
-    """``docs`` with repeated sentences cut from ``text``, and their number in ``n_removed`` (long).
+    """``docs`` with repeated passages cut from ``text``; ``n_removed`` (long) counts the sentences cut.
 
-    Every row stays; rows that agree on ``doc_id`` and ``text`` are one document and are
-    cut alike.  A null text stays null.
+    A sentence counts when it loses any of its words.  Every row stays; rows that agree
+    on ``doc_id`` and ``text`` are one document and are cut alike.  A null text stays null.
     """
-    removed = repeated_sentences(docs, run)
+    removed = repeated_spans(docs, run)
     joined = docs.withColumn("_document", document_key()).join(
         removed.toDF("_key", "_removed"), F.col("_document") == F.col("_key"), "left")
-    kept = F.filter(sentences(F.col("text")), lambda s, i: ~F.array_contains("_removed", i))
-    return (joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.greatest("n_removed", F.lit(0)).cast("long"))
-            .drop("_document", "_key", "_removed"))
+    changed: Column = F.when(F.col("_removed").isNotNull(), F.col("text"))
+    return (joined.withColumn("_cut", F.arrow_udf(_cut, "text string, n long")(changed, "_removed"))
+            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.col("_cut.text")))
+            .withColumn("n_removed", F.coalesce("_cut.n", F.lit(0)).cast("long"))
+            .drop("_document", "_key", "_removed", "_cut"))

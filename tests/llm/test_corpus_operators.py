@@ -160,6 +160,22 @@ def test_repeated_passages_stay_once(spark, odd):
     assert by_id[1].text == rows[0][1] and by_id[2].text == "Else.\nOther end." and by_id[2].n_removed == 3
 
 
+def test_repeated_passages_of_few_or_no_sentences_stay_once(spark):
+    rng = random.Random(8)
+    long = f"{words(rng, 30)}. {words(rng, 30)}. "  # made-up passages: two long sentences, and no marks at all
+    plain = words(rng, 51)
+    texts = [f"{words(rng, 9)}. {long}{words(rng, 9)}.", f"{words(rng, 9)} {long}{words(rng, 9)}.",
+             f"{words(rng, 40)} {plain} {words(rng, 40)}", f"{words(rng, 70)} {plain} {words(rng, 7)}",
+             "A short text.", "A short text."]
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    left = [r.text for r in sentence_spans.without_repeated_sentences(docs).orderBy("doc_id").collect()]
+    assert [left[i] for i in (0, 2, 4, 5)] == [texts[0], texts[2], texts[4], ""]
+    for i, passage in ((1, long), (3, plain)):
+        own = texts[i].replace(passage, "|").split("|")
+        assert left[i].startswith(own[0]) and left[i].endswith(own[1])
+        assert len(texts[i].split()) - len(left[i].split()) >= sentence_spans.WINDOW
+
+
 def test_quality_counts_and_verdicts(spark, data_root, odd):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     references = text_quality.learn_references(docs)
