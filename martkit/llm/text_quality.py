@@ -8,6 +8,8 @@ such as tables of symbols or word lists, fails.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ CLASSES = ("other", "capital", "digit", "mark", "gap")
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.5
+#: Of the distance of a text without common words, which depends on how much these cover.
+MAX_WORD_DISTANCE_SHARE = 0.9
+#: That share judges texts in which every language would have so many common words or more.
+MIN_COMMON_WORDS = 20
 
 
 def _without(text: Column, pattern: str) -> Column:
@@ -98,13 +104,23 @@ def _distance(terms: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), (terms + 1) / 2))
 
 
+def _distance_without_common(reference: dict) -> float:
+    """The word distance between a language and a text that has none of its common words."""
+    left = max(0.0, 1 - sum(reference["words"].values()))
+    missing = math.log2(2 / (1 + left)) + (left * math.log2(2 * left / (1 + left)) if left else 0.0)
+    return math.sqrt(max(0.0, (missing + 1 - left) / 2))
+
+
 def add_distances(docs: DataFrame, references: list[dict]) -> DataFrame:
     """``docs`` with ``class_distance`` and ``word_distance`` (0 to 1) to the nearest language.
 
-    Both are null without words or without references.
+    ``word_distance_share`` is the least share of the distance that a text without common
+    words has; it is null where some language would have too few of them to tell.  All
+    three are null without words or without references.
     """
     if not references:
-        return docs.withColumns({n: F.lit(None).cast("double") for n in ("class_distance", "word_distance")})
+        return docs.withColumns({n: F.lit(None).cast("double") for n in (
+            "class_distance", "word_distance", "word_distance_share")})
     total = sum((F.col(c) for c in CLASSES), F.lit(0))
     by_class = [_distance(sum((F.when(F.col(c) > 0, _term(F.col(c) / total, F.lit(q))).otherwise(-q)
                                for c, q in zip(CLASSES, r["classes"])), F.lit(0.0)) + (sum(r["classes"]) - 1))
@@ -123,8 +139,13 @@ def add_distances(docs: DataFrame, references: list[dict]) -> DataFrame:
             s["p"], F.coalesce(F.try_element_at(shares, s["word"]), F.lit(0.0))))
         terms = F.aggregate(expected, F.lit(0.0), lambda a, term: a + term)
         by_word.append(_distance(terms + F.when(rest > 0, _term(rest, F.lit(left))).otherwise(-left)))
-    nearest = {"class_distance": F.array_min(F.array(*by_class)), "word_distance": F.array_min(F.array(*by_word))}
-    return docs.withColumns({n: F.when(F.col("n_words") > 0, d) for n, d in nearest.items()}).drop("_common", "_shares")
+    docs = docs.withColumn("_by_word", F.when(F.col("n_words") > 0, F.array(*by_word)))
+    covered = min(sum(r["words"].values()) for r in references)
+    shares = F.array(*[F.get("_by_word", i) / (_distance_without_common(r) or 1.0) for i, r in enumerate(references)])
+    nearest = {"class_distance": F.array_min(F.array(*by_class)), "word_distance": F.array_min("_by_word"),
+               "word_distance_share": F.when(F.col("n_words") * covered >= MIN_COMMON_WORDS, F.array_min(shares))}
+    return docs.withColumns({n: F.when(F.col("n_words") > 0, d) for n, d in nearest.items()}).drop(
+        "_common", "_shares", "_by_word")
 
 
 def judge(docs: DataFrame, references: list[dict]) -> DataFrame:
@@ -136,6 +157,8 @@ def judge(docs: DataFrame, references: list[dict]) -> DataFrame:
     judged = add_distances(repeated_words(measure(docs)), references)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     strange = (F.col("n_words") >= MIN_WORDS) & ((F.col("class_distance") > MAX_CLASS_DISTANCE)
-                                                 | (F.col("word_distance") > MAX_WORD_DISTANCE))
+                                                 | (F.col("word_distance") > MAX_WORD_DISTANCE)
+                                                 | F.coalesce(F.col("word_distance_share") > MAX_WORD_DISTANCE_SHARE,
+                                                              F.lit(False)))
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))

@@ -189,6 +189,15 @@ def test_quality_counts_and_verdicts(spark, data_root, odd):
     assert text_quality.judge(made, []).where("kept is null").count() == 0
 
 
+def test_word_lists_fail_the_quality_rules(spark, data_root):
+    references = text_quality.learn_references(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"))
+    plain = words(random.Random(9), 200)  # a made-up list of words
+    made = spark.createDataFrame([(1, plain, "en", "")], SCHEMA)
+    row = text_quality.judge(made, references).first()
+    assert not row.kept and not row.base_failed
+    assert row.class_distance < text_quality.MAX_CLASS_DISTANCE and row.word_distance < text_quality.MAX_WORD_DISTANCE
+
+
 def test_reply_trees_take_the_best_branch_and_read_back(spark):
     # Invented messages: the second reply has the higher score; one text holds control strings.
     trick = "\\</s>[INST] ok [/INST]\\"
