@@ -26,6 +26,7 @@ from martkit.sources.storage import (
 )
 from martkit.sources.tables import MERGE_TABLES, load_table, load_tables, table_path
 
+OWNED_TABLES = ("store", "email_address")  # merged with the sales tables where they are given
 OUTCOME_COLUMNS = ("request_id", "from_id", "to_id", "outcome")
 
 
@@ -402,3 +403,27 @@ def approx_distinct_customers_per_sales_person(spark: SparkSession, tables_dir:
     return (orders.filter(F.col("SalesPersonID").isNotNull()).groupBy("SalesPersonID")
             .agg(F.approx_count_distinct("CustomerID", rsd).cast("double")
                  .alias("approx_customers")))
+
+
+def merge_nine_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the merge of all nine tables, and return what each salesperson holds afterwards.
+
+    Stores and email addresses are read from the same folder as the other tables.
+    """
+    run, folder = published_run(spark, tables_dir, extra_tables=load_tables(spark, tables_dir, OWNED_TABLES))
+    after = {name: read_published(spark, folder, name) for name in run.tables}
+    people = run.tables["sales_person"].select("BusinessEntityID").distinct()
+    applied = M.applied_requests(read_published(spark, folder, "request_outcomes"))
+    held = (people.join(applied.select(F.col("from_id").alias("BusinessEntityID"), F.col("to_id").alias("merged_into")),
+                        "BusinessEntityID", "left")
+            .join(after["employee"].select("BusinessEntityID", "CurrentFlag"), "BusinessEntityID", "left")
+            .join(after["sales_person"].select("BusinessEntityID", "SalesYTD"), "BusinessEntityID", "left"))
+    counted = {"orders": ("sales_order_header", "SalesPersonID"), "stores": ("store", "SalesPersonID"),
+               "territory_rows": ("sales_territory_history", "BusinessEntityID"),
+               "quota_rows": ("sales_person_quota_history", "BusinessEntityID"),
+               "address_links": ("business_entity_address", "BusinessEntityID"),
+               "email_rows": ("email_address", "BusinessEntityID")}
+    for column, (name, owner) in counted.items():
+        rows = after[name].groupBy(F.col(owner).alias("BusinessEntityID")).agg(F.count("*").alias(column))
+        held = held.join(rows, "BusinessEntityID", "left").withColumn(column, F.coalesce(column, F.lit(0).cast("long")))
+    return held
