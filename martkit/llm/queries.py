@@ -74,9 +74,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lose sentences to an earlier copy of the passage, with the text that is left."""
+    """Every document without the passages that an earlier one holds, and how many sentences were cut."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return sentence_spans.without_repeated_sentences(docs).where("n_removed > 0")
+    return sentence_spans.without_repeated_sentences(docs)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm import (chat_trees, decontamination, graded_quality, identifiers, language_id,
-                         sentence_spans, simhash, text_quality)
+                         queries, sentence_spans, simhash, text_quality)
 from martkit.llm.token_counts import TokenCounter
 
 SCHEMA = "doc_id long, text string, lang string, document string"
@@ -176,6 +176,12 @@ def test_repeated_passages_of_few_or_no_sentences_stay_once(spark):
         assert len(texts[i].split()) - len(left[i].split()) >= sentence_spans.WINDOW
 
 
+def test_unchanged_documents_stay_in_the_result(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    result = queries.repeated_passages(spark, tables)
+    assert result.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
+
+
 def test_quality_counts_and_verdicts(spark, data_root, odd):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     references = text_quality.learn_references(docs)
