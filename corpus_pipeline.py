@@ -14,8 +14,13 @@ from martkit.llm.saved import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognizable language, which replaces the one in ``lang``."""
+    """Documents with a recognizable language, which replaces the one in ``lang``.
+
+    Where no document has a ``lang`` to learn from, all texts with letters stay as they are.
+    """
     profiles = language_id.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), profiles))
     kept = found.where(F.col("_found.lang") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)

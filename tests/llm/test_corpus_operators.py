@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martkit.llm import (chat_trees, decontamination, graded_quality, identifiers, language_id,
                          queries, sentence_spans, simhash, text_quality)
 from martkit.llm.token_counts import TokenCounter
@@ -124,6 +125,11 @@ def test_languages_of_texts_not_seen_before(spark, data_root, odd):
     assert language_id.learn_profiles(docs.limit(0)) == {}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None, ""), (2, "12 !", None, ""), (3, None, None, "")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
 def test_edited_benchmark_copies_are_found(spark, odd):
     rng = random.Random(5)
     items = [words(rng, 40) for _ in range(5)]
