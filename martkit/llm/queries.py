@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm import (chat_trees, decontamination, graded_quality, identifiers, language_id,
-                         sentence_spans, simhash, text_quality)
+from martkit.llm import (chat_trees, decontamination, graded_quality, hard_negatives, identifiers,
+                         language_id, packing, sentence_spans, simhash, text_quality, vector_codes)
 from martkit.llm.byte_bpe import decode_documents, encode_documents
+from martkit.llm.saved import saved
 from martkit.llm.token_counts import token_count
 
 
@@ -98,6 +99,41 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("found.top").alias("p_good"), (F.col("found.top") >= 0.5).alias("kept"))
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document stands in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def _whole_vectors(spark: SparkSession, tables_dir: str, scale: int) -> DataFrame:
+    """Embeddings with whole-numbered components, without those that lack a finite number."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = _table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & finite)
+    return rows.select("vec_id", "label", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh label is moved on by one first,
+    which stands for mistaken labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = saved(_whole_vectors(spark, tables_dir, 256).withColumn("label", moved), "whole_vectors")
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code and error, the error of its label, and a digest of the codebooks."""
+    vectors = _whole_vectors(spark, tables_dir, 1024)
+    books = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    coded = saved(vector_codes.encode_vectors(vectors, books).drop("vector"), "vector_codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     """Digests of every conversation as read back from its formatted text.
 
