@@ -131,6 +131,12 @@ def inserted_addresses(links: DataFrame, address: DataFrame, applied: DataFrame,
     return number_rows(ins, ["from_id"], "AddressID", start=max_address_id + 1)
 
 
+def _with_new(kept: DataFrame, new: DataFrame) -> DataFrame:
+    """``kept`` and the new rows in its types; columns that only ``kept`` has are null in these."""
+    typed = new.select(*[F.col(c).cast(kept.schema[c].dataType) for c in kept.columns if c in new.columns])
+    return kept.unionByName(typed, allowMissingColumns=True)
+
+
 def next_links(links: DataFrame, applied: DataFrame, inserted: DataFrame,
                stamp: Stamp) -> DataFrame:
     kept = delete_keys(links, "BusinessEntityID", applied)
@@ -139,8 +145,7 @@ def next_links(links: DataFrame, applied: DataFrame, inserted: DataFrame,
         stamp.guid("business_entity_address", "to_id", "AddressID", "AddressTypeID")
         .alias("rowguid"),
         stamp.time_col().alias("ModifiedDate"))
-    return kept.unionByName(new.select(*[F.col(c).cast(links.schema[c].dataType)
-                                         for c in links.columns]))
+    return _with_new(kept, new)
 
 
 def next_address(address: DataFrame, links: DataFrame, applied: DataFrame, inserted: DataFrame,
@@ -151,8 +156,7 @@ def next_address(address: DataFrame, links: DataFrame, applied: DataFrame, inser
         "AddressID", *ADDRESS_FIELDS,
         stamp.guid("address", "AddressID").alias("rowguid"),
         stamp.time_col().alias("ModifiedDate"))
-    return kept.unionByName(new.select(*[F.col(c).cast(address.schema[c].dataType)
-                                         for c in address.columns]))
+    return _with_new(kept, new)
 
 
 def next_orders(orders: DataFrame, applied: DataFrame) -> DataFrame:
@@ -311,9 +315,10 @@ def dangling_references(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def left_behind(t: dict[str, DataFrame], applied: DataFrame) -> DataFrame:
-    """How many stores and email rows, where these tables are given, still name a merged-away source."""
+    """How many address links, and stores and email rows where given, still name a merged-away source."""
     gone = applied.select(F.col("from_id").alias("_id"))
-    owners = {"store": "SalesPersonID", "email_address": "BusinessEntityID"}
+    owners = {"business_entity_address": "BusinessEntityID", "store": "SalesPersonID",
+              "email_address": "BusinessEntityID"}
     parts = [t[name].join(gone, F.col(owner) == F.col("_id"), "left_semi")
              .agg(F.count(F.lit(1)).alias("violations"))
              .select(F.lit(f"{name}_of_merged_source").alias("check_name"), "violations")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import merge as M
+from martkit.operators.change_feed import merge_changes, unexplained_changes
 from martkit.operators.changes import Stamp
 from martkit.sources.storage import (
     input_files,
@@ -133,7 +134,9 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
     written copy, so every table of the run sees the same applied set.
     Rejected requests are kept in a quarantine table with their outcome.
     Publishing stops with ``DanglingReferencesError`` when a written table
-    references a row that does not exist.
+    references a row that does not exist or still names a merged-away person.
+    A run with stores or email addresses also keeps the feed of all changed rows,
+    which must lead from the input tables to the written ones and back.
     """
     spark = run.spark
     names = list(run.tables)
@@ -154,9 +157,10 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
 
     def check(paths: dict[str, str]) -> None:
         written = {n: spark.read.parquet(paths[n]) for n in names}
-        found = M.dangling_references(written)
+        found = M.dangling_references(written).unionByName(
+            M.left_behind(written, M.applied_requests(outcomes())))
         if run.extra_tables:
-            found = found.unionByName(M.left_behind(written, M.applied_requests(outcomes())))
+            found = found.unionByName(unexplained_changes(run.tables, written, spark.read.parquet(paths["change_feed"])))
         bad = [r for r in found.collect() if r["violations"] > 0]
         if bad:
             raise DanglingReferencesError(
@@ -167,12 +171,15 @@ def publish_merge(run: MergeRun, folder: str) -> DataFrame:
         "request_outcomes": run.outcomes,
         "quarantine": lambda: outcomes().filter(F.col("outcome") != "applied"),
         **{name: state(name) for name in names},
+        **({"change_feed": lambda: merge_changes(
+            run.tables, M.applied_requests(outcomes()), run.stamp, max_address_id(run.tables["address"]),
+            run.mode)} if run.extra_tables else {}),
         "run_audit": lambda: _audit(spark, run.tables,
                                     {n: spark.read.parquet(f"{folder}/{n}") for n in names},
                                     run.stamp),
     }
     # the outcomes first, then everything built from them, then the audit of the written tables
-    waves = [["request_outcomes"], ["quarantine", *names], ["run_audit"]]
+    waves = [["request_outcomes"], [n for n in tables if n not in ("request_outcomes", "run_audit")], ["run_audit"]]
     publish_run(spark, folder, tables, check=check, waves=waves)
     return read_published(spark, folder, "request_outcomes").select(*OUTCOME_COLUMNS)
 
@@ -405,6 +412,12 @@ def approx_distinct_customers_per_sales_person(spark: SparkSession, tables_dir:
                  .alias("approx_customers")))
 
 
+def merge_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that the merge of all nine tables inserts, changes or deletes, as saved with its run."""
+    _, folder = published_run(spark, tables_dir, extra_tables=load_tables(spark, tables_dir, OWNED_TABLES))
+    return read_published(spark, folder, "change_feed")
+
+
 def merge_nine_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the merge of all nine tables, and return what each salesperson holds afterwards.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import InheritableThread
@@ -56,6 +57,18 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{base}/run={_safe(run_id)}" if run_id is not None else base
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the work folder and read back.
+
+    This cuts the lineage, so a lost executor costs only the tasks it was running,
+    and a result that several later steps read is computed once.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/steps/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def input_files(spark: SparkSession, paths: Sequence[str]) -> tuple[str, int]:
     """A digest of path, size and change time of every file under ``paths``, and their total bytes.
 

@@ -208,7 +208,8 @@ def test_stores_and_email_addresses(spark, example):
     assert {r["SalesPersonID"] for r in published["store"].collect()} == {2, None}
     assert read_published(spark, folder, "run_audit").count() == 9
     left = {r["check_name"]: r["violations"] for r in M.left_behind(run.tables, run.applied).collect()}
-    assert left == {"store_of_merged_source": 1, "email_address_of_merged_source": 2}
+    assert left == {"business_entity_address_of_merged_source": 2, "store_of_merged_source": 1,
+                    "email_address_of_merged_source": 2}
 
 
 def test_new_requests_get_a_new_run(spark, tmp_path):
