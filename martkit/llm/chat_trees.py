@@ -1,7 +1,7 @@
 """Formatting reply trees as training conversations.
 
 Messages point to the message they answer.  Self-joins extend every path from the
-roots by one reply at a time until all leaves are reached; the paths of a tree are
+roots, by all messages up to the next branching at a time, until all leaves are reached; the paths of a tree are
 ranked by the scores of their messages, and each chosen path becomes one text.
 
 A turn is written as ``[INST]role[/INST]text</s>``.  A backslash goes into every
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.saved import saved
+from martkit.sources.storage import saved
 
 _escape = re.compile(r"\\|(?<=<)(?=/?s>)|(?<=\[)(?=/?INST\])").sub
 _unescape = re.compile(r"\\(.)", re.DOTALL).sub
@@ -48,25 +48,59 @@ def read_loss(formatted: str, spans: list[tuple[int, int]]) -> str:
     return "".join(_unescape(r"\1", formatted[start:end]) for start, end in spans)
 
 
+def _runs(nodes: DataFrame) -> DataFrame:
+    """``tree, head, id, depth``: each message with the first one of its run and its place after that.
+
+    A run is a chain of messages that each have a single reply.  Every round doubles the distance
+    that a message looks back, so the longest run takes as many rounds as its length has digits.
+    """
+    replies = nodes.groupBy("tree", F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("replies"))
+    single = replies.where("id is not null and replies = 1").select("tree", F.col("id").alias("parent"),
+                                                                   F.lit(1).alias("depth"))
+    looks = saved(nodes.join(single, ["tree", "parent"], "left").select(
+        "tree", "id", F.when(F.col("depth") == 1, F.col("parent")).otherwise(F.col("id")).alias("head"),
+        F.coalesce("depth", F.lit(0)).alias("depth")), "runs")
+    total, reach, longest = nodes.count(), 1, looks.agg(F.max("depth")).first()[0]
+    while longest == reach <= total:  # some may not have seen their head yet; circles have none
+        before = looks.select("tree", F.col("id").alias("head"), F.col("head").alias("further"),
+                              F.col("depth").alias("more"))
+        further = looks.where(F.col("depth") == reach).join(before, ["tree", "head"]).select(
+            "tree", "id", F.col("further").alias("head"), (F.col("depth") + F.col("more")).alias("depth"))
+        looks = saved(looks.where(F.col("depth") < reach).select("tree", "id", "head", "depth").union(further), "runs")
+        reach, longest = 2 * reach, looks.agg(F.max("depth")).first()[0]
+    return looks
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """``tree, leaf, score, path``: each path from a root to a leaf as an array of message ids.
 
-    ``messages`` has ``tree, id, parent, score``; a root's parent is null and ids are
-    unique within their tree.  A path's score is the mean of its messages, null counting as 0.
+    ``messages`` has ``tree, id, parent, score``.  A message without a parent, or whose parent is
+    missing, is a root; messages that answer one another in a circle are on no path.  Rows that
+    repeat an id within a tree count once.  A path's score is the mean of its messages, null
+    counting as 0.  Runs of single replies are joined first; after that each round extends every
+    path by one run, so there are as many rounds as branchings on a path.
     """
-    nodes = saved(messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
-    replies = nodes.select("tree", F.col("parent").alias("leaf"), F.col("id").alias("reply"),
-                           F.col("score").alias("reply_score")).where("leaf is not null")
-    open_paths = nodes.where("parent is null").select("tree", F.col("id").alias("leaf"), "score",
-                                                      F.array("id").alias("path"))
+    rows = messages.groupBy("tree", "id").agg(F.min(F.struct("parent", F.coalesce("score", F.lit(0.0)).alias(
+        "score"))).alias("row")).select("tree", "id", "row.*")
+    known = rows.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
+    nodes = saved(rows.join(known, ["tree", "parent"], "left").withColumn(
+        "parent", F.when(F.col("known"), F.col("parent"))).drop("known"), "messages")
+    runs = (_runs(nodes).join(nodes, ["tree", "id"]).groupBy("tree", "head").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "id"))).alias("ids"), F.sum("score").alias("run_score"),
+        F.max(F.when(F.col("depth") == 0, F.col("parent"))).alias("parent"), F.min("depth").alias("least")))
+    runs = saved(runs.where("least = 0").select("tree", "parent", F.col("ids.id").alias("ids"), "run_score"), "runs")
+    last = F.element_at("ids", -1)
+    replies = runs.where("parent is not null").select("tree", F.col("parent").alias("leaf"), "ids", "run_score")
+    open_paths = runs.where("parent is null").select("tree", last.alias("leaf"), F.col("run_score").alias("score"),
+                                                     F.col("ids").alias("path"))
     done = None
     while True:
         grown = saved(open_paths.join(replies, ["tree", "leaf"], "left"), "paths")
-        ended = grown.where("reply is null").select("tree", "leaf", "score", "path")
+        ended = grown.where("ids is null").select("tree", "leaf", "score", "path")
         done = ended if done is None else done.union(ended)
-        open_paths = grown.where("reply is not null").select(
-            "tree", F.col("reply").alias("leaf"), (F.col("score") + F.col("reply_score")).alias("score"),
-            F.array_append("path", F.col("reply")).alias("path"))
+        open_paths = grown.where("ids is not null").select(
+            "tree", last.alias("leaf"), (F.col("score") + F.col("run_score")).alias("score"),
+            F.concat("path", "ids").alias("path"))
         if open_paths.isEmpty():
             return done.withColumn("score", F.col("score") / F.size("path"))
 
@@ -89,7 +123,11 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 def _format(turns: Column) -> Column:
     def write(batch: pa.Array) -> pa.Array:
-        found = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in batch.to_pylist()]
+        found = []
+        for turns in batch:
+            turns = turns.as_py()
+            first = [k for k, t in enumerate(turns) if not k or t["at"] != turns[k - 1]["at"]]  # of repeated rows
+            found.append(format_turns([(turns[k]["role"], turns[k]["text"]) for k in first]))
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.StructArray.from_arrays([
             pa.array([text for text, _ in found], pa.string()),
