@@ -8,6 +8,7 @@ less threshold k, which yields an expected grade and the chance of a good one.
 from __future__ import annotations
 
 import re
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,26 @@ MAX_RATED = 10_000
 _tokens = re.compile(r"\w+|[^\w\s]+").findall
 
 
+def _shape(text: str) -> list[str]:
+    """How many words are repeated, in capitals, marks alone or followed by marks, in steps of a sixteenth.
+
+    A feature says "at least so many", so a text has all steps up to its own.
+    """
+    words = text.split()
+    if not words:
+        return []
+    counts = {"repeated": sum(map(eq, words, words[1:])), "used before": len(words) - len({*words}),
+              "capitals": sum(w.isupper() and len(w) > 1 for w in words),
+              "marked": sum(not w[-1].isalnum() for w in words),
+              "marks": sum(not w[0].isalnum() and not w[-1].isalnum() for w in words)}
+    return [f" {name} {step}" for name, n in counts.items() for step in range(1, 16 * n // len(words) + 1)]
+
+
 def features(text: str | None) -> np.ndarray:
-    """The buckets of the distinct words and runs of marks in the whole text."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.array([digest(t) % BUCKETS for t in {*_tokens((text or "").lower())}], np.int32))
+    """The buckets of the distinct words and runs of marks in the whole text, and of its shape."""
+    digest, text = xxhash.xxh3_64_intdigest, text or ""
+    found = {*_tokens(text.lower()), *_shape(text)}
+    return np.unique(np.array([digest(t) % BUCKETS for t in found], np.int32))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -85,18 +102,20 @@ class OrdinalModel:
         return _sigmoid(score - self.thresholds)
 
 
-def fit_grades(rated: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
-    """A model of ``grade`` (0, 1, ...) from the ``text`` of at most ``max_rated`` rows.
+def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
+    """A model of ``grade`` (0, 1, ...) in ``ratings`` from the ``text`` that ``docs`` has for its doc_id.
 
-    The sample is the same in every run; rows with a null text or grade are left out.
+    At most ``max_rated`` ratings are used.  They are chosen by a hash of the id before any text
+    is read, so the sample is the same in every run.  Null ids, grades and texts are left out.
     """
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
-    sample = (rated.where("text is not null and grade is not null")
-              .select("text", F.col("grade").cast("int").alias("grade"), F.xxhash64("text").alias("order"))
-              .orderBy("order").limit(max_rated))
-    rows = sample.select("grade", F.arrow_udf(hashed, "array<int>")("text").alias("row")).toArrow()
+    sample = (ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rated))
+    rated = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = rated.select("doc_id", "grade", F.arrow_udf(hashed, "array<int>")("text").alias("row")).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     return OrdinalModel.fit([np.array(r, np.int32) for r in rows["row"].to_pylist()],
                             np.array(rows["grade"].to_pylist(), int))
 

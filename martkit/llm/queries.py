@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martkit.llm import (chat_trees, decontamination, graded_quality, hard_negatives, identifiers,
                          language_id, packing, sentence_spans, simhash, text_quality, vector_codes)
 from martkit.llm.byte_bpe import decode_documents, encode_documents
-from martkit.llm.saved import saved
+from martkit.sources.storage import saved
 from martkit.llm.token_counts import token_count
 
 
@@ -93,7 +93,7 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
     rated = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
-    model = graded_quality.fit_grades(docs.join(rated, "doc_id"))
+    model = graded_quality.fit_grades(docs, rated)
     graded = docs.select("doc_id", graded_quality.grade_of(F.col("text"), model).alias("found"))
     return graded.select("doc_id", F.col("found.expected").alias("expected_grade"),
                          F.col("found.top").alias("p_good"), (F.col("found.top") >= 0.5).alias("kept"))
