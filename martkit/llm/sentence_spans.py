@@ -1,30 +1,30 @@
 """Removing passages that other documents, or the same one, already hold.
 
-Two kinds of runs are hashed: several consecutive sentences, however short, and
-windows of words, which also find passages of few long sentences, passages that
-start or end inside a sentence, and text without punctuation.  A run found more than
-once in the corpus stays where it stands first, in order of document and position;
-its other occurrences are removed.
+Every run of several consecutive sentences is hashed.  A run found more than once in the
+corpus stays where it stands first, in order of document and position; its other occurrences
+are removed.
+
+A sentence of more than ``LONGEST`` words counts as several.  It is cut in front of words that
+their hashes choose among their neighbours, so copies are cut alike wherever they begin.  A
+repeated passage of 50 words thus always holds a whole run, be it one long sentence or text
+without any punctuation.
 """
 
 from __future__ import annotations
 
 import re
-from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from martkit.llm.saved import document_key, saved
+from martkit.sources.storage import saved
 
 RUN_SENTENCES = 3
-WINDOW = 32  # words, a power of two
-#: Of so many consecutive windows at least one is hashed, chosen by content alone, so two
-#: copies of WINDOW + STEP - 1 = 47 words or more always share one.
-STEP = 16
+LONGEST = 10
 
 _RUN = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 _sentence_ends = re.compile(r"(?<=[.!?][ \t-\r])|(?<=\n)").finditer
@@ -37,59 +37,64 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(s, e) for s, e in zip(bounds, bounds[1:]) if s < e and not text[s:e].isspace()]
 
 
-def sentence_runs(text: str, run: int) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of every ``run`` sentences; a text of fewer is one run."""
-    found = sentences(text)
-    bare = [text[s:e].strip() for s, e in found]
-    run = min(run, len(found))
-    return [(int.from_bytes(blake2b("\n".join(bare[k:k + run]).encode(), digest_size=8).digest(), "big", signed=True),
-             found[k][0], found[k + run - 1][1]) for k in range(len(found) - run + 1 if run else 0)]
-
-
-def word_runs(text: str) -> np.ndarray:
-    """Rows of hash, start and end for the chosen windows of words, with the white space after them."""
+def short_sentences(text: str) -> np.ndarray:
+    """Start and end (two rows) of all ``sentences``, the long ones cut into parts of at most ``LONGEST`` words."""
+    starts, ends = np.array(sentences(text), np.int64).reshape(-1, 2).T
     words = text.split()
-    if len(words) < WINDOW:
+    if len(words) <= LONGEST:
+        return np.stack([starts, ends])
+    places = np.array([m.start() for m in _words(text)])
+    hashes = np.array([crc32(w.encode()) for w in words], np.uint32)
+    owner = np.searchsorted(starts, places, "right")
+    # Of so many neighbours in a long sentence the least opens a part; the words before the first are a part too.
+    least = np.lib.stride_tricks.sliding_window_view(hashes, LONGEST).argmin(axis=1) + np.arange(
+        len(words) - LONGEST + 1)
+    inside = (owner[:len(least)] == owner[LONGEST - 1:]) & (np.bincount(owner)[owner[:len(least)]] > LONGEST)
+    opens = np.unique(np.concatenate([starts, places[least[inside]]]))
+    # The first word of a sentence is no second part of it.
+    opens = opens[np.isin(opens, starts) | ~np.isin(opens, places[np.diff(owner, prepend=0) > 0])]
+    return np.stack([opens, np.minimum(np.append(opens[1:], len(text)),
+                                       ends[np.searchsorted(starts, opens, "right") - 1])])
+
+
+def sentence_runs(text: str, run: int) -> np.ndarray:
+    """Rows of hash, start and end for every ``run`` short sentences; a text of fewer is one run."""
+    starts, ends = short_sentences(text)
+    run = min(run, len(starts))
+    if not run:
         return np.empty((0, 3), np.int64)
-    hashes = np.array([crc32(w.encode()) for w in words], np.uint64)
-    width = 1
-    while width < WINDOW:  # a window's hash comes from those of its halves
-        hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]) * np.uint64(0xD6E8FEB86659FD93)
+    own = np.array([xxh3_64_intdigest(text[s:e].strip()) for s, e in zip(starts.tolist(), ends.tolist())], np.uint64)
+    n = len(own) - run + 1
+    hashes = np.zeros(n, np.uint64)
+    for k in range(run):
+        hashes = (hashes ^ own[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
-        width *= 2
-    step = min(STEP, len(hashes))
-    chosen = np.lib.stride_tricks.sliding_window_view(hashes, step).argmin(axis=1)
-    chosen += np.arange(len(chosen))
-    chosen = chosen[np.diff(chosen, prepend=-1) > 0]  # the least of the next windows never lies further left
-    starts = np.array([m.start() for m in _words(text)] + [len(text)])
-    return np.column_stack([hashes[chosen].view(np.int64), starts[chosen], starts[chosen + WINDOW]])
+    return np.column_stack([hashes.view(np.int64), starts[:n], ends[run - 1:]])
 
 
 def repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES) -> DataFrame:
-    """``document, removed``: for each document (``document_key``) the spans held elsewhere, sorted.
+    """``row, removed``: for each row of ``docs`` (``row, text``) the spans held by an earlier one, sorted.
 
-    Words and sentences are compared without the white space around them.
+    Sentences are compared without the white space around them.
     """
     def runs(texts: pa.Array) -> pa.Array:
         ends, parts = [0], [np.empty((0, 3), np.int64)]
         for text in texts:
-            text = text.as_py()
-            found = [np.array(sentence_runs(text, run), np.int64).reshape(-1, 3), word_runs(text)]
-            ends.append(ends[-1] + sum(map(len, found)))
-            parts += found
+            parts.append(sentence_runs(text.as_py(), run))
+            ends.append(ends[-1] + len(parts[-1]))
         columns = np.concatenate(parts).T
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
             [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _RUN)], fields=list(_RUN)))
 
     find = F.arrow_udf(runs, "array<struct<hash:long,start:int,end:int>>")
-    found = saved(docs.where("text is not null").select(
-        document_key().alias("document"), F.inline(find("text"))), "runs")
-    place = F.struct("document", "start")
-    # Minimum and maximum combine before the shuffle, however common a run is.
-    repeated = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first <> last").select("hash", "first"))
-    later = found.join(repeated, "hash").where(place != F.col("first"))
-    return later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    found = saved(docs.where("text is not null").select("row", F.inline(find("text"))), "runs")
+    # Only hashes and their counts are shuffled for all runs; places follow for the repeated ones.
+    repeated = saved(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated")
+    again = saved(found.join(repeated, "hash"), "repeated_runs")
+    place = F.struct("row", "start")
+    first = again.groupBy("hash").agg(F.min(place).alias("first"))
+    later = again.join(first, "hash").where(place != F.col("first"))
+    return later.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -118,14 +123,16 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def without_repeated_sentences(docs: DataFrame, run: int = RUN_SENTENCES) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; ``n_removed`` (long) counts the sentences cut.
 
-    A sentence counts when it loses any of its words.  Every row stays; rows that agree
-    on ``doc_id`` and ``text`` are one document and are cut alike.  A null text stays null.
+    A sentence counts when it loses any of its words.  Every row stays, and the first one in order
+    of ``doc_id`` keeps what it shares.  Rows that agree on ``doc_id`` and ``text`` are one document
+    and are cut alike.  A null text stays null.  A column called ``n_removed`` is replaced.
     """
-    removed = repeated_spans(docs, run)
-    joined = docs.withColumn("_document", document_key()).join(
-        removed.toDF("_key", "_removed"), F.col("_document") == F.col("_key"), "left")
+    rows = docs.withColumn("_row", F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"),
+                                            F.xxhash64("text").alias("hash")))
+    removed = repeated_spans(rows.select(F.col("_row").alias("row"), "text"), run)
+    joined = rows.join(removed.toDF("_key", "_removed"), F.col("_row") == F.col("_key"), "left")
     changed: Column = F.when(F.col("_removed").isNotNull(), F.col("text"))
     return (joined.withColumn("_cut", F.arrow_udf(_cut, "text string, n long")(changed, "_removed"))
             .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.col("_cut.text")))
             .withColumn("n_removed", F.coalesce("_cut.n", F.lit(0)).cast("long"))
-            .drop("_document", "_key", "_removed", "_cut"))
+            .drop("_row", "_key", "_removed", "_cut"))
