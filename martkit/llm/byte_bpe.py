@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from heapq import heapify, heappop, heappush
 
@@ -28,6 +29,8 @@ from martkit.llm.pretokens import Memo, chunk_pretokens, chunks
 
 #: Spreads displaced hashes over the slots.
 SPREAD = 0x9E3779B97F4A7C15
+#: Latin letters alone, for which the split pattern needn't be run.
+_plain_word = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
 
 
 class PerfectHash:
@@ -80,24 +83,28 @@ class ByteBPE:
         self.tokens = tokens
         self.ranks = {token: i for i, token in enumerate(tokens)}
         self.whole = PerfectHash(tokens)
+        self.pairs = [len(tokens)] * (1 << 16)  # ranks of two bytes, by their value
+        for i, token in enumerate(tokens):
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = i
         self.words, self.chunks = Memo(self._encode_word), Memo(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for word in chunk_pretokens(chunk):
-            ids += self.words[word]
-        return array("i", ids).tobytes()
+        if _plain_word(chunk):
+            return self.words[" " + chunk]
+        return b"".join([self.words[word] for word in chunk_pretokens(chunk)])
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         token = self.whole.find(raw := word.encode())
-        return self.merge(raw) if token is None else [token]
+        return array("i", self.merge(raw) if token is None else [token]).tobytes()
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of ``word`` after merging the lowest-ranked adjacent pair again and again."""
         n, rank, none = len(word), self.ranks.get, len(self.ranks)
         end = list(range(1, n + 1))  # of the part that starts here
         before = list(range(-1, n))  # where the part in front of this one starts
-        pair = [rank(word[i:i + 2], none) for i in range(n - 1)]  # rank with the next part
+        pairs = self.pairs
+        pair = [pairs[a << 8 | b] for a, b in zip(word, word[1:])]  # rank with the next part
         pair.append(none)
         heap = [r * n + i for i, r in enumerate(pair) if r < none]  # by rank, then from the left
         heapify(heap)
@@ -123,14 +130,13 @@ class ByteBPE:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; a null text counts as empty."""
-        look_up, packed = self.chunks.__getitem__, []
+        look_up, packed, offsets = self.chunks.__getitem__, bytearray(), [0]
         for text in texts:
-            packed.append(b"".join(map(look_up, chunks(text.as_py() or ""))))
+            packed += b"".join(map(look_up, chunks(text.as_py() or "")))
+            offsets.append(len(packed) // 4)
             self.words.trim()
             self.chunks.trim()
-        offsets = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int32)
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; a null list gives none."""
