@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.saved import document_key
+from martkit.llm.documents import document_key
 
 SEED_WORDS = 5
 MIN_SCORE = 0.6

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.saved import saved
+from martkit.sources.storage import saved
 
 #: Spans name their kind by its place in this list.
 KINDS = ("email", "ip", "card", "phone")
@@ -35,7 +35,6 @@ _NUMBER = (r"(?:\([0-9]++\)|[0-9]++)(?:[.-](?:\([0-9]++\)|[0-9]++)|\([0-9]++\)|(
            r"| (?:- )?(?:\([0-9]++\)|[0-9]{2,}+))*")
 _identifier_like = re.compile(
     rf"(?<!\S)(?:[\"'(\[{{<]*?(?P<number>{_NUMBER})(?=[\"')\]}}>.,;:!?]*+(?!\S))|[^\s0-9@]*+[0-9@]\S*)").finditer
-_CONTEXT_CHARS = 80
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -92,9 +91,14 @@ def _with_contexts(text: str) -> list[dict]:
 
 
 def _context(text: str, start: int) -> str:
-    """The two words before a value and its opening brackets or quotes."""
-    before = text[max(0, start - _CONTEXT_CHARS):start].rstrip(_OPENING)
-    return " ".join(before.lower().split()[-2:])
+    """The two whole words before a value and its opening brackets or quotes."""
+    size = 80
+    while True:  # further back until both words are whole
+        before = text[max(0, start - size):start].rstrip(_OPENING)
+        words = before.split()
+        if len(words) > 2 or size >= start:
+            return " ".join(words[-2:]).lower()
+        size *= 4
 
 
 def scan(text: Column) -> Column:
@@ -168,13 +172,22 @@ def mask(text: Column, spans: Column) -> Column:
 
     Spans that overlap are replaced together, under the kind of the first.
     """
-    return F.arrow_udf(_mask, "string")(text, spans)
+    found = F.size(spans) > 0
+    return F.when(found, F.arrow_udf(_mask, "string")(F.when(found, text), spans)).otherwise(text)
+
+
+def masked_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the identifiers in ``text`` replaced by their kind; other columns may have any name."""
+    scanned = docs.select(F.struct(*docs.columns).alias("document"), scan(F.col("text")).alias("found"))
+    found = learn_identifiers(scanned)
+    text = mask(F.col("document.text"), F.col("spans")).alias("text")
+    return found.select(*[text if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
     masked = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, done = [], 0
+    for text, found in zip(texts, spans):
+        text, found, parts, done = text.as_py(), found.as_py(), [], 0
         for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in found or []):
             if start >= done:
                 parts += [text[done:start], f"[{KINDS[kind].upper()}]"]

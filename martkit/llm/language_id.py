@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
 _BITS = 21  # of a code point; three of them fit one signed 64-bit integer
-_SLICE = 1 << 20  # characters handled at once
+_SLICE = 1 << 20  # characters handled at once, up to the next gap between words
 
 _letters: list[np.ndarray] = []
 
@@ -38,15 +38,20 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
     text = text or ""
-    for start in range(0, len(text), _SLICE):
-        codes = np.frombuffer(text[start:start + _SLICE].lower().encode("utf-32-le"), np.uint32)
+    start = 0
+    while start < len(text):
+        end = min(start + _SLICE, len(text))
+        while end < len(text) and text[end - 1].isalpha():  # a slice never ends inside a word
+            end += 1
+        codes = np.frombuffer(text[start:end].lower().encode("utf-32-le"), np.uint32)
+        start = end
         codes = np.where(_is_letter()[codes], codes, 0).astype(np.int64)
         codes = np.concatenate([[0], codes, [0]])
         codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
         if len(codes) < 3:
             continue
         pairs = codes[:-1] << _BITS | codes[1:]
-        triples = pairs[:-1] << _BITS | codes[2:]
+        triples = (pairs[:-1] << _BITS | codes[2:])[codes[1:-1] != 0]  # none spans two words
         # Two gaps around one letter are kept; a lone gap says nothing.
         grams = np.concatenate([codes[codes > 0], pairs | 1 << 62, triples])
         found.append(np.unique(grams, return_counts=True))

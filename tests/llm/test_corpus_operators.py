@@ -179,7 +179,7 @@ def test_repeated_passages_of_few_or_no_sentences_stay_once(spark):
     for i, passage in ((1, long), (3, plain)):
         own = texts[i].replace(passage, "|").split("|")
         assert left[i].startswith(own[0]) and left[i].endswith(own[1])
-        assert len(texts[i].split()) - len(left[i].split()) >= sentence_spans.WINDOW
+        assert len(texts[i].split()) - len(left[i].split()) >= 32
 
 
 def test_unchanged_documents_stay_in_the_result(spark, data_root):
@@ -230,3 +230,81 @@ def test_graded_model_orders_texts_not_seen_before():
     expected = np.array([model.above(r).sum() for r in rows[400:]])
     assert (np.diff(model.thresholds) > 0).all()
     assert (np.rint(expected) == grades[400:]).mean() > 0.9
+
+
+def test_long_conversations_and_broken_trees(spark):
+    # Invented messages: a long thread, a reply to a missing message, a circle, and repeated rows.
+    long = [(1, n, n - 1 or None, 0.0, "user" if n % 2 else "assistant", str(n)) for n in range(1, 1001)]
+    broken = [(2, 5, 4, 1.0, "user", "late"), (2, 6, 5, 1.0, "assistant", "yes"), (2, 6, 5, 1.0, "assistant", "yes"),
+              (3, 1, 2, 0.0, "user", "round"), (3, 2, 1, 0.0, "user", "and round")]
+    messages = spark.createDataFrame(long + broken, "tree long, id long, parent long, score double, role string, text string")
+    found = {r.tree: chat_trees.read_turns(r.text) for r in chat_trees.format_trees(messages).collect()}
+    assert found == {1: [(m[4], m[5]) for m in long], 2: [("user", "late"), ("assistant", "yes")]}
+    assert chat_trees.format_trees(messages.limit(0)).count() == 0
+
+
+def test_all_paths_of_a_branching_tree(spark):
+    rng = random.Random(10)
+    parents = {n: rng.randrange(max(1, n - 4), n) if n > 1 else None for n in range(1, 60)}
+    scores = {n: rng.randrange(9) / 8 for n in parents}
+    messages = spark.createDataFrame([(7, n, p, scores[n]) for n, p in parents.items()],
+                                     "tree long, id long, parent long, score double")
+    expected = {}
+    for leaf in parents.keys() - set(parents.values()):
+        path = [leaf]
+        while parents[path[0]]:
+            path.insert(0, parents[path[0]])
+        expected[leaf] = (path, sum(scores[n] for n in path) / len(path))
+    found = {r.leaf: (r.path, r.score) for r in chat_trees.reply_paths(messages).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k][0] == expected[k][0] and abs(found[k][1] - expected[k][1]) < 1e-9 for k in found)
+
+
+def test_no_repeated_run_of_sentences_is_left(spark):
+    rng = random.Random(11)
+    pool = [f"{words(rng, rng.randint(1, 25))}." for _ in range(40)]  # made-up sentences that many texts share
+    texts = [" ".join(rng.choices(pool, k=12)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = []
+        for run, start, end in sentence_spans.sentence_runs(text, 3):
+            gone += [(start, end)] if run in seen else []
+            seen.add(run)
+        expected[i] = "".join(c for k, c in enumerate(text) if not any(s <= k < e for s, e in gone))
+    found = sentence_spans.without_repeated_sentences(docs).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_grades_are_fitted_on_rated_texts_alone(spark, odd):
+    ratings = spark.createDataFrame([(7, 1), (8, None), (None, 2), (99, 0), (1, 2), (1, 2)], "doc_id long, grade long")
+    docs = odd.union(spark.createDataFrame([(1, "good words", "en", "")], SCHEMA))
+    for rated in (ratings, ratings.limit(0)):
+        model = graded_quality.fit_grades(docs, rated)
+        grades = docs.select(graded_quality.grade_of(F.col("text"), model)["expected"]).collect()
+        assert len(grades) == docs.count() and all(r[0] is not None for r in grades)
+
+
+def test_languages_of_long_texts_do_not_depend_on_slices(monkeypatch):
+    text = "some words, quite ordinary ones " * 50
+    whole = language_id.count_ngrams(text)
+    monkeypatch.setattr(language_id, "_SLICE", 7)
+    assert all((a == b).all() for a, b in zip(language_id.count_ngrams(text), whole))
+
+
+def test_contexts_hold_whole_words():
+    assert identifiers._context("at " + "x" * 500 + ' ("5', 506) == "at " + "x" * 500
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").withColumns(
+        {"found": F.lit(1), "spans": F.lit("x"), "base_spans": F.lit(2)})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, f"{data_root}/odd")
+        assert left.columns == docs.columns, name
+        assert left.where("found = 1 and spans = 'x' and base_spans = 2").count() == left.count() > 0
+
+
+def test_whole_pipeline(spark, data_root):
+    done = corpus_pipeline.run(spark, f"{data_root}/odd")
+    assert done.where("not lossless").count() == 0 and done.count() > 0
