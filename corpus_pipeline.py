@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import byte_bpe, decontamination, identifiers, language_id, simhash
-from martkit.llm.saved import saved
+from martkit.sources.storage import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,11 +39,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal identifiers replaced by their kind."""
-    found = identifiers.learn_identifiers(docs.withColumn("found", identifiers.scan(F.col("text"))))
-    masked = found.withColumn("text", identifiers.mask(F.col("text"), F.col("spans")))
+    masked = identifiers.masked_documents(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+    return masked
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
