@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martkit.functions import cleaning as C
 from martkit.functions.sql import register_functions
 from martkit.operators import reporting as R
-from martkit.sources.storage import input_files, job_folder, publish_run, read_published
+from martkit.sources.storage import input_files, job_folder, make_current, publish_run, read_published
 from martkit.sources.tables import (
     COUNT_COLUMNS,
     REPORTING_REQUIRED,
@@ -537,7 +537,8 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each report is computed once and saved as Parquet; the CSV copy is
     written from the saved Parquet.  Both formats of all three reports go
     into one run folder that is only published when complete.  Changed input
-    gets a new run, which replaces the earlier export as a whole.
+    gets a new run, which replaces the earlier export as a whole: reporting tools
+    find the export to use with ``storage.current_run(spark, "report_export")``.
     """
     folder = _run(spark, tables_dir, "report_export")
 
@@ -550,6 +551,7 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_run(spark, folder, tables,
                 waves=[[f"{fmt}/report_{lvl}" for lvl in R.LEVELS] for fmt in ("parquet", "csv")],
                 formats={f"csv/report_{lvl}": csv for lvl in R.LEVELS})
+    make_current(spark, "report_export", folder)
     parts = []
     for lvl in R.LEVELS:
         pq = spark.read.parquet(f"{folder}/parquet/report_{lvl}")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 MARKER = "_published"
+CURRENT = "current"
 MARKER_SCHEMA = "run string, tables string"
 
 
@@ -99,6 +100,25 @@ def mark_published(spark: SparkSession, folder: str, tables: list[str]) -> None:
         .coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
 
 
+def make_current(spark: SparkSession, job: str, folder: str) -> None:
+    """Name a complete run as the one that readers of ``job`` should use.
+
+    Choices are added, never overwritten, so there is a current run at any time.
+    """
+    if current_run(spark, job) != folder:
+        chosen = spark.createDataFrame([(folder,)], "run string").withColumn("chosen_at", F.current_timestamp())
+        chosen.coalesce(1).write.mode("append").parquet(f"{job_folder(spark, job)}/{CURRENT}")
+
+
+def current_run(spark: SparkSession, job: str) -> str | None:
+    """The folder of the run that was last made current, None before the first."""
+    try:
+        choices = spark.read.schema("run string, chosen_at timestamp").parquet(f"{job_folder(spark, job)}/{CURRENT}")
+        return choices.agg(F.max_by("run", "chosen_at")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", **options: str) -> None:
     w = df.write.mode("overwrite")

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from builders import GEO_COLS, reporting_tables, text_schema, write
 from martkit.operators import reporting as R
 from martkit.plans import reporting as P
 from martkit.sources import storage
@@ -164,3 +165,14 @@ def test_exported_csv_keeps_names_exactly(spark, scratch):
     spark.createDataFrame(rows, "id int, name string").write.options(**P.EXACT_CSV).csv(f"{scratch}/names")
     back = spark.read.options(**P.EXACT_CSV).schema("id int, name string").csv(f"{scratch}/names")
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_the_newest_complete_export_is_current(spark, tmp_path):
+    tables = reporting_tables(spark, str(tmp_path))
+    P.report_export(spark, tables)
+    first = storage.current_run(spark, "report_export")
+    P.report_export(spark, tables)
+    assert storage.current_run(spark, "report_export") == first
+    write(spark, tables, "geography", [("AA", "1", "2", None, None)], text_schema(GEO_COLS))  # changed input
+    P.report_export(spark, tables)
+    assert storage.is_published(spark, first) and storage.current_run(spark, "report_export") not in (first, None)
