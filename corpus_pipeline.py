@@ -21,9 +21,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     profiles = language_id.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), profiles))
-    kept = found.where(F.col("_found.lang") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)
+    # A generator's output is filtered after it, so each text is looked at once.
+    found = docs.select("*", F.inline(F.array(language_id.language_of(F.col("text"), profiles))).alias("_lang", "_score"))
+    return found.where(F.col("_lang") != language_id.UNDETERMINED).withColumn("lang", F.col("_lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
