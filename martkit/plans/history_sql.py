@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from martkit.plans.reporting_sql import FACT, parse_date, ratio, signed
 
-_FACT = "WITH " + FACT.lstrip()
+typed_rows = "WITH " + FACT.lstrip()
 
-REPORTING_GAPS = _FACT + """,
+REPORTING_GAPS = typed_rows + """,
 d AS (SELECT DISTINCT aggregate_level, location_key, date FROM fact WHERE date IS NOT NULL),
 ends AS (SELECT aggregate_level, location_key, min(date) AS a, max(date) AS b FROM d GROUP BY ALL),
 span AS (SELECT aggregate_level, location_key, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS date FROM ends),
@@ -15,7 +15,7 @@ missing AS (SELECT *, date - row_number() OVER (PARTITION BY location_key ORDER
 SELECT aggregate_level, location_key, min(date) AS gap_start, max(date) AS gap_end, count(*)::INT AS days
 FROM missing GROUP BY aggregate_level, location_key, run"""
 
-TOTALS_COUNTED_ONCE = _FACT + f""",
+TOTALS_COUNTED_ONCE = typed_rows + f""",
 d AS (SELECT aggregate_level, location_key, country_name, date, max(new_confirmed) AS c,
              max(new_deceased) AS x, max(new_tested) AS t
       FROM fact WHERE date IS NOT NULL GROUP BY ALL),
