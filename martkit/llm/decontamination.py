@@ -1,8 +1,12 @@
 """Finding training documents that hold copies of benchmark items, edited ones included.
 
-Runs of words (seeds) shared with an item point to a passage of a document.
+Rare runs of words (seeds) shared with an item point to a passage of a document.
 A Smith-Waterman alignment of the item with that passage then tells how much of
 the item is there, whatever words were replaced, added or left out.
+
+Each item leaves out its commonest seeds, such as those of a phrase that many items
+share, but never more than an edited copy is sure to keep besides.  So rarity saves
+work and costs no copy.
 """
 
 from __future__ import annotations
@@ -11,12 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.documents import document_key
+from martkit.sources.storage import saved
 
-SEED_WORDS = 5
+SEED_WORDS = 3
 MIN_SCORE = 0.6
 _PLACE_WORDS = 16  # passages are placed in steps of this many words
 
@@ -27,12 +32,31 @@ def words_of(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, words: int) -> DataFrame:
-    """Replaces the column ``words`` with a row for each run: its hash ``seed`` and position ``at``."""
-    last = F.size("words") - words
+    """Replaces the column ``words`` with a row for each run: its hash ``seed`` and position ``at``.
+
+    Texts with fewer words are one run.
+    """
+    last = F.greatest(F.size("words") - words, F.lit(0))
     hashes = F.transform(F.sequence(F.lit(0), last),
                          lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(words)]))
-    return rows.where(last >= 0).select(*[c for c in rows.columns if c != "words"],
-                                        F.posexplode(hashes).alias("at", "seed"))
+    return rows.where(F.size("words") > 0).select(*[c for c in rows.columns if c != "words"],
+                                                  F.posexplode(hashes).alias("at", "seed"))
+
+
+def _rare(seeds: DataFrame, hits: DataFrame, words: int, min_score: float) -> DataFrame:
+    """``seeds`` without those of each item that would pair the most documents with items.
+
+    A replaced or missing word costs 3 of the 2 points a word that a whole copy scores, and
+    breaks at most ``words`` seeds.  An item leaves out one seed fewer than then remain.
+    """
+    pairs = (hits.groupBy("seed").agg(F.count(F.lit(1)).alias("places"))
+             .join(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items")), "seed")
+             .select("seed", (F.col("places") * F.col("items")).alias("pairs")))
+    changed = F.floor(F.col("n_words") * 2 * (1 - min_score) / 3 + 1e-9)
+    surely_kept = F.col("n_words") - words + 1 - words * changed
+    commonest = Window.partitionBy("item_id", "version").orderBy(F.desc("pairs"), "seed", "item_at")
+    return (seeds.join(pairs, "seed").withColumn("rank", F.row_number().over(commonest))
+            .where(F.col("rank") >= surely_kept).select("item_id", "item_at", "seed"))
 
 
 @lru_cache(maxsize=10_000)
@@ -61,16 +85,20 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
                      min_score: float = MIN_SCORE) -> DataFrame:
     """``document, item_id, score`` for each document that holds a copy of an item.
 
-    ``document`` is the document's ``document_key``.  Every seed that a document shares
-    with an item points to a passage, however many other documents hold it too; passages
-    that lack too many of the item's words to reach ``min_score`` are not aligned.  Null
-    texts and items of fewer than ``seed_words`` words match nothing; repeated rows count
-    once.
+    ``document`` is the document's ``document_key``.  Copies with replaced or missing words
+    are found at every score from ``min_score`` on, if the item has at least nine words.
+    Copies with many added words may be missed where these leave no ``seed_words`` words
+    of the item together.  An item of fewer than ``seed_words`` words is found where it is
+    a document's whole text, since other texts hold such words by chance.  Null and empty
+    texts match nothing; repeated rows count once.
     """
     benchmark = items.select("item_id", words_of(F.col("text")).alias("words")).distinct()
-    seeds = _seeds(benchmark, seed_words).withColumnRenamed("at", "item_at")
+    seeds = saved(_seeds(benchmark.select("item_id", F.xxhash64("words").alias("version"),
+                                          F.size("words").alias("n_words"), "words"), seed_words)
+                  .withColumnRenamed("at", "item_at"), "item_seeds")
     spread = _seeds(docs.select(document_key().alias("document"), words_of(F.col("text")).alias("words")), seed_words)
-    places = (spread.join(seeds, "seed").groupBy("document", "item_id")
+    hits = saved(spread.join(seeds, "seed", "left_semi"), "seed_hits")
+    places = (hits.join(_rare(seeds, hits, seed_words, min_score), "seed").groupBy("document", "item_id")
               .agg(F.collect_set(F.floor((F.col("at") - F.col("item_at")) / _PLACE_WORDS).cast("int"))
                    .alias("places")))
     texts = docs.select(document_key().alias("document"), "text")
@@ -80,9 +108,12 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
                 .select("document", "words", F.inline("found"))
                 .join(benchmark.select("item_id", F.col("words").alias("item")), "item_id"))
 
+    # A copy that reaches the score has at most this many words more or fewer than the item.
+    shift = F.ceil(F.size("item") * 2 * (1 - min_score)).cast("int")
+
     def passage(place: Column) -> Column:
-        start = F.greatest(F.lit(0), (place - 1) * _PLACE_WORDS)
-        return F.slice("words", start + 1, F.size("item") + 3 * _PLACE_WORDS)
+        start = F.greatest(F.lit(0), place * _PLACE_WORDS - shift)
+        return F.slice("words", start + 1, F.size("item") + 2 * shift + _PLACE_WORDS)
 
     def may_reach(words: Column) -> Column:
         # Each item word that the passage lacks costs at least its share of the score.

@@ -156,6 +156,29 @@ def test_edited_benchmark_copies_are_found_beside_exact_ones(spark):
     assert set(found) == {0, 1} and found[0] == 1 and 0.7 < found[1] < 0.8
 
 
+def test_edited_benchmark_copies_are_found_at_every_score(spark):
+    rng = random.Random(11)
+    phrase = "which of the following is"  # made-up items that all share a phrase, and made-up edits of them
+    items = [f"{phrase} {words(rng, rng.randint(15, 60))}" for _ in range(12)] + ["two words", "what is this"]
+    texts = [f"{words(rng, 20)} {phrase} {words(rng, 20)}" for _ in range(20)]
+    texts += ["two words", f"{words(rng, 5)} two words", f"a b {items[-1]} c"]
+    for i in range(240):
+        copy = items[i % 12].split()
+        for at in rng.sample(range(len(copy)), int(len(copy) * rng.uniform(0, 0.3))):
+            edit = rng.choice(["replace", "add", "drop"]) if i % 2 else "replace"
+            copy[at] = {"replace": "new", "add": f"{copy[at]} new", "drop": ""}[edit]
+        texts.append(f"{words(rng, rng.randint(0, 40))} {' '.join(copy)} {words(rng, rng.randint(0, 40))}")
+    texts.append(" ".join("new" if i % 4 == 3 else w for i, w in enumerate(items[0].split())))
+    docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.document.id, r.item_id): r.score for r in decontamination.benchmark_copies(docs, benchmark).collect()}
+    plain = {(d, i): decontamination.alignment_score(item, " ".join(text.split()))
+             for d, text in enumerate(texts) for i, item in enumerate(items[:12])}
+    expected = {pair: score for pair, score in plain.items() if score >= decontamination.MIN_SCORE}
+    assert len(expected) > 200 and min(expected.values()) < 0.65
+    assert found == expected | {(20, 12): 1, (22, 13): 1}
+
+
 def test_repeated_passages_stay_once(spark, odd):
     passage = "One made up line. Then a second one. And a third."
     rows = [(1, f"Start here. {passage} End.", "en", "a"), (2, f"Else.\n{passage} Other end.", "en", "b")]
