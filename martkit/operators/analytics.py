@@ -99,34 +99,35 @@ def linear_fit(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
         r2.alias("r_squared"))
 
 
-def trend_forecast(days: DataFrame, horizon: int = 14, half_life: int = 28) -> DataFrame:
+def trend_forecast(days: DataFrame, horizon: int = 14, half_life: int = 28,
+                   keys: tuple[str, ...] = ("location_key",)) -> DataFrame:
     """Forecast each location's next ``horizon`` days from its whole daily history.
 
     Weighted least squares fit one slope and a level for each day of the week;
     a day counts half as much as one ``half_life`` days later.  Histories of
     fewer than four weeks get one level for all days.  Days without rows
     between the first and the last reported one count as 0.  Forecasts are
-    floored at 0.
+    floored at 0.  ``keys`` tell histories apart.
     """
-    by_date = Window.partitionBy("location_key").orderBy("date")
-    whole = Window.partitionBy("location_key")
+    by_date = Window.partitionBy(*keys).orderBy("date")
+    whole = Window.partitionBy(*keys)
     following = F.lead("date").over(by_date)
     reported = days.select(
-        "location_key", "date", "day_confirmed", F.max("date").over(whole).alias("last_date"),
+        *keys, "date", "day_confirmed", F.max("date").over(whole).alias("last_date"),
         F.min("date").over(whole).alias("_first"),
         F.coalesce(F.date_sub(following, 1), F.col("date")).alias("_until"))
     # Each reported day also brings the empty days up to the next reported one.
     filled = reported.withColumn("_day", F.explode(F.sequence("date", "_until"))).select(
-        "location_key", "last_date", F.datediff("_day", "last_date").alias("t"),
+        *keys, "last_date", F.datediff("_day", "last_date").alias("t"),
         (F.datediff("last_date", "_first") >= 27).alias("_weekly"),
         F.when(F.col("_day") == F.col("date"), F.col("day_confirmed")).otherwise(0).cast("double").alias("y"))
     w, t, y = F.pow(F.lit(2.0), F.col("t") / half_life), F.col("t"), F.col("y")
-    weekdays = filled.groupBy("location_key", "last_date", "_weekly", F.when(
+    weekdays = filled.groupBy(*keys, "last_date", "_weekly", F.when(
         F.col("_weekly"), F.pmod("t", F.lit(7))).otherwise(0).alias("weekday")).agg(
         F.sum(w).alias("w"), F.sum(w * t).alias("wt"), F.sum(w * y).alias("wy"),
         F.sum(w * t * t).alias("wtt"), F.sum(w * t * y).alias("wty"))
     # A weekday so long ago that its weight is 0 does not occur: the last week always counts.
-    fit = weekdays.groupBy("location_key", "last_date", "_weekly").agg(
+    fit = weekdays.groupBy(*keys, "last_date", "_weekly").agg(
         F.try_divide(F.sum(F.expr("wty - wt * wy / w")), F.sum(F.expr("wtt - wt * wt / w"))).alias("daily_trend"),
         F.map_from_entries(F.collect_list(F.struct("weekday", F.struct(
             F.expr("wy / w").alias("y"), F.expr("wt / w").alias("t"))))).alias("_mean"))
@@ -134,10 +135,40 @@ def trend_forecast(days: DataFrame, horizon: int = 14, half_life: int = 28) -> D
     mean = F.col("_mean")[F.when(F.col("_weekly"), F.pmod(step, F.lit(7))).otherwise(0)]
     trend = F.coalesce("daily_trend", F.lit(0.0))
     return (fit.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select("location_key", "last_date", F.date_add("last_date", step).alias("forecast_date"),
+            .select(*keys, "last_date", F.date_add("last_date", step).alias("forecast_date"),
                     "horizon_day", F.greatest(F.lit(0.0), mean["y"] + trend * (step - mean["t"]))
                     .alias("forecast_confirmed"), "daily_trend"))
 
 
+def forecast_backtest(days: DataFrame, horizon: int = 14, least_dates: int = 56) -> DataFrame:
+    """Forecasts made at past dates beside what followed: location_key, cutoff and three totals.
+
+    Cutoffs lie ``horizon`` days apart, counted back from a location's last date, as long as it
+    has rows on ``least_dates`` dates up to the cutoff.  ``forecast_total`` comes from
+    ``trend_forecast`` over the rows up to the cutoff alone, ``actual_total`` from the ``horizon``
+    days after it and ``naive_total`` from as many days that end with it.
+    """
+    last = F.max("date").over(Window.partitionBy("location_key"))
+    ago = F.floor(F.datediff("last", "date") / horizon).cast("int")
+    # A row belongs to the history of every later cutoff and to what followed the one before it.
+    seen = days.withColumn("last", last).select(
+        "location_key", "date", "day_confirmed", "last", F.explode(F.sequence(F.lit(1), ago + 1)).alias("back")
+    ).withColumn("cutoff", F.expr(f"date_sub(last, back * {horizon})"))
+    past, n = F.col("date") <= F.col("cutoff"), F.col("day_confirmed")
+    recent = past & (F.datediff("cutoff", "date") < horizon)
+    totals = seen.groupBy("location_key", "cutoff").agg(
+        F.count_if(past).alias("dates"), F.coalesce(F.sum(F.when(~past, n)), F.lit(0)).alias("actual_total"),
+        F.coalesce(F.sum(F.when(recent, n)), F.lit(0)).alias("naive_total")).where(F.col("dates") >= least_dates)
+    history = seen.where(past).select("location_key", "cutoff", "date", "day_confirmed").join(
+        totals.select("location_key", "cutoff"), ["location_key", "cutoff"])
+    # Every history reaches its cutoff, if only with an empty day.
+    ends = totals.select("location_key", "cutoff", F.col("cutoff").alias("date"), F.lit(0).cast("bigint").alias("day_confirmed"))
+    whole = history.unionByName(ends).groupBy("location_key", "cutoff", "date").agg(
+        F.sum("day_confirmed").alias("day_confirmed"))
+    forecasts = trend_forecast(whole, horizon, keys=("location_key", "cutoff")).groupBy("location_key", "cutoff").agg(
+        F.sum("forecast_confirmed").alias("forecast_total"))
+    return totals.drop("dates").join(forecasts, ["location_key", "cutoff"])
+
+
 def month_start(c: Column | str) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")

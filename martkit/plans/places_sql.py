@@ -37,3 +37,24 @@ c AS (SELECT u.location_key, known, levenshtein(u.k, i.k) AS d FROM u JOIN i
 n AS (SELECT *, rank() OVER (PARTITION BY location_key ORDER BY d) AS place FROM c)
 SELECT location_key, min(known) AS nearest_key, min(d)::INT AS distance, count(known)::BIGINT AS candidates
 FROM u LEFT JOIN (SELECT * FROM n WHERE place = 1) USING (location_key) GROUP BY location_key"""
+
+_BANDS = ("population_age_60_69", "population_age_70_79", "population_age_80_and_older")
+_LEVELS = {"country": reporting_sql.SUMMARY_COUNTRY, "state": reporting_sql.SUMMARY_STATE,
+           "county": reporting_sql.SUMMARY_COUNTY}
+
+FATALITY_VS_PEERS = "WITH s AS (" + " UNION ALL ".join(
+    f"SELECT '{level}' AS aggregate_level, location_key, deceased_percentage_over_confirmed AS ratio FROM ({summary})"
+    for level, summary in _LEVELS.items()) + f"""),
+m AS (SELECT location_key, max(population) AS population, {", ".join(f"max({b}) AS {b}" for b in _BANDS)}
+      FROM ({reporting_sql.LOCATION_PROFILE}) GROUP BY location_key),
+p AS (SELECT s.*, {", ".join(f"({reporting_sql.ratio(b, 'population')} * 10000)::HUGEINT AS x{i}"
+                             for i, b in enumerate(_BANDS))}
+      FROM s JOIN m USING (location_key) WHERE ratio IS NOT NULL),
+near AS (SELECT a.location_key, a.ratio AS own, b.ratio FROM p a JOIN p b
+         ON a.aggregate_level = b.aggregate_level AND a.location_key <> b.location_key
+         QUALIFY row_number() OVER (PARTITION BY a.location_key ORDER BY
+           {" + ".join(f"(a.x{i} - b.x{i}) * (a.x{i} - b.x{i})" for i in range(3))}, b.location_key) <= 20)
+SELECT p.aggregate_level, p.location_key, p.ratio, count(near.ratio)::BIGINT AS peers,
+       count(*) FILTER (WHERE near.ratio < near.own)::BIGINT AS peers_below,
+       quantile_cont(near.ratio::DOUBLE, 0.5) AS peer_median
+FROM p LEFT JOIN near USING (location_key) GROUP BY ALL"""

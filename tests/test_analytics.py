@@ -1,6 +1,7 @@
 """Analytical jobs without a single right answer, checked against exact or brute-force values."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -82,6 +83,33 @@ def test_forecast_matches_least_squares_over_the_whole_history(spark):
     assert forecast(spark, [900] * 30 + ys[30:]) != pytest.approx(expected)  # old days count
 
 
+def test_repeated_forecasts_equal_forecasts_of_the_shortened_history(spark):
+    start, rng = dt.date(2021, 1, 1), random.Random(4)
+    counts = {k: {i: rng.randint(0, 90) for i in range(n) if rng.random() < 0.8 or i == n - 1}
+              for k, n in (("A", 130), ("B", 101), ("short", 60))}
+    for empty in range(80, 105):
+        counts["A"].pop(empty, None)  # a gap around a cutoff
+    schema = "location_key string, date date, day_confirmed bigint"
+
+    def table(rows):
+        return spark.createDataFrame([(k, start + dt.timedelta(days=i), y) for k, i, y in rows], schema)
+
+    found = {(r.location_key, (r.cutoff - start).days): r for r in A.forecast_backtest(
+        table([(k, i, y) for k, days in counts.items() for i, y in days.items()])).collect()}
+    cutoffs = [(k, c) for k, days in counts.items() for c in range(max(days) - 14, 0, -14)
+               if sum(i <= c for i in days) >= 56]
+    assert sorted(found) == sorted(cutoffs) and len(cutoffs) > 4
+    shortened = [(f"{k} {c}", i, counts[k].get(i, 0)) for k, c in cutoffs for i in range(min(counts[k]), c + 1)]
+    expected = {}
+    for r in A.trend_forecast(table(shortened)).collect():
+        expected[r.location_key] = expected.get(r.location_key, 0) + r.forecast_confirmed
+    for k, c in cutoffs:
+        row = found[k, c]
+        assert row.forecast_total == pytest.approx(expected[f"{k} {c}"])
+        assert row.actual_total == sum(y for i, y in counts[k].items() if c < i <= c + 14)
+        assert row.naive_total == sum(y for i, y in counts[k].items() if c - 14 < i <= c)
+
+
 def test_rolling_window_counts_missing_days_as_zero(spark):
     d = dt.date(2021, 1, 1)
     rows = [("X", d, 5), ("X", d + dt.timedelta(days=3), 7), ("X", d + dt.timedelta(days=7), 1),

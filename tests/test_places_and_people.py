@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martkit.operators.components import connected_components
 from martkit.operators.key_matching import nearest_keys
 from martkit.operators.people import duplicate_groups
+from martkit.operators.peers import nearest_others
 from martkit.operators.proximity import EARTH_KM, near_totals
 from martkit.operators.territories import holdings, territory_credit, territory_days
 
@@ -105,3 +106,20 @@ def test_orders_are_shared_by_who_held_the_territory(spark):
     found = sorted(tuple(r) for r in territory_credit(history, held, days).collect())
     assert found == [(1, 7, 3, 28.5), (2, 7, 3, 23.5), (3, 7, 0, 0.0), (3, 8, 0, 0.0)]
     assert [r.TerritoryID for r in days.where("orders > 0 and holders = 0").collect()] == [9]
+
+
+def test_nearest_others_equal_a_comparison_of_all_points(spark):
+    rng = random.Random(6)
+    crowd = [("a", f"c{i:03}", 7, 7, 7) for i in range(200)]  # many equal points
+    spread = [("a", f"s{i:03}", *(int(rng.gauss(900, 120)) for _ in range(3))) for i in range(200)]
+    far = [("a", f"f{i}", 10 ** (i + 5), 0, i) for i in range(12)]
+    points = crowd + spread + far + [("few", "x", 1, 2, 3), ("few", "y", 9, 9, 9), ("alone", "z", 0, 0, 0)]
+    table = spark.createDataFrame([(*p, p[1]) for p in points],
+                                  "kind string, id string, x bigint, y bigint, z bigint, name string")
+    found = {}
+    for r in nearest_others(table, "kind", "id", ["x", "y", "z"], "name", 5).collect():
+        found.setdefault(r.id, {})[r.place] = r.name
+    for kind, key, *at in points:
+        others = sorted((sum((a - b) ** 2 for a, b in zip(at, p[2:])), p[1]) for p in points
+                        if p[0] == kind and p[1] != key)[:5]
+        assert found.get(key, {}) == {i + 1: name for i, (_, name) in enumerate(others)}
