@@ -14,7 +14,7 @@ import hashlib
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import cleaning as C
@@ -373,45 +373,34 @@ def state_daily_detail(spark: SparkSession, tables_dir: str,
 
 def summaries_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level summary rows that the reports drop for lack of a complete profile."""
-    totals = _totals(spark, tables_dir)
     profile_keys = _profile(spark, tables_dir).select("location_key")
-    parts = [R.tag_level(R.level_summary(totals, lvl), lvl) for lvl in R.LEVELS]
-    summaries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return (summaries.join(profile_keys, "location_key", "left_anti")
+    return (_totals(spark, tables_dir).filter(F.col("new_confirmed_sum") > 0)
+            .join(profile_keys, "location_key", "left_anti")
             .select("aggregate_level", "location_key", "new_confirmed_sum", "new_deceased_sum"))
 
 
 def level_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's own confirmed total against its states' and its counties'."""
-    t = _raw(spark, tables_dir)
-    totals = R.location_totals(R.purge_empty(t["epidemiology"]),
-                               t["location_index"].select(
-                                   "location_key", "country_code", "subregion1_code",
-                                   "subregion2_name", "country_name"))
-    codes = t["location_index"].select("location_key", "country_code")
-    totals = totals.join(codes, "location_key")
-    parts = (totals.filter(F.col("aggregate_level") != "country")
-             .groupBy("country_code").agg(
-                 F.sum(F.when(F.col("aggregate_level") == "state", F.col("new_confirmed_sum"))
-                       .otherwise(0)).alias("states_confirmed"),
-                 F.sum(F.when(F.col("aggregate_level") == "county", F.col("new_confirmed_sum"))
-                       .otherwise(0)).alias("counties_confirmed")))
-    zero = F.lit(0).cast("bigint")
-    return (totals.filter(F.col("aggregate_level") == "country")
-            .join(parts, "country_code", "left")
-            .select("location_key", "country_name",
-                    F.col("new_confirmed_sum").alias("own_confirmed"),
-                    F.coalesce("states_confirmed", zero).alias("states_confirmed"),
-                    F.coalesce("counties_confirmed", zero).alias("counties_confirmed"))
+    codes = _raw(spark, tables_dir)["location_index"].select("location_key", "country_code")
+    country = Window.partitionBy("country_code")
+
+    def confirmed(level: str) -> Column:
+        parts = F.when((F.col("aggregate_level") == level) & F.col("country_code").isNotNull(),
+                       F.col("new_confirmed_sum"))
+        return F.coalesce(F.sum(parts).over(country), F.lit(0).cast("bigint"))
+
+    return (_totals(spark, tables_dir).join(codes, "location_key")
+            .withColumns({"states_confirmed": confirmed("state"), "counties_confirmed": confirmed("county")})
+            .filter(F.col("aggregate_level") == "country")
+            .select("location_key", "country_name", F.col("new_confirmed_sum").alias("own_confirmed"),
+                    "states_confirmed", "counties_confirmed")
             .withColumn("gap_states", F.col("own_confirmed") - F.col("states_confirmed")))
 
 
 def incidence_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases and deaths per 100,000 residents for every reported location and level."""
-    totals = _totals(spark, tables_dir)
-    parts = [R.level_summary(totals, lvl).select("location_key", *R.SUMS)
-             for lvl in R.LEVELS]
-    summaries = reduce(lambda a, b: a.unionByName(b), parts)
+    summaries = (_totals(spark, tables_dir).filter(F.col("new_confirmed_sum") > 0)
+                 .select("location_key", *R.SUMS))
     prof = _profile(spark, tables_dir).select("location_key", "aggregate_level", "population")
     return (summaries.join(prof, "location_key")
             .select("aggregate_level", "location_key", "population", "new_confirmed_sum",
@@ -439,8 +428,6 @@ def monthly_location_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_counties_by_state(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
     """The ``top`` counties by confirmed total in every state (the limit is the feature)."""
-    from pyspark.sql import Window
-
     t = _raw(spark, tables_dir)
     summary = R.level_summary(R.location_totals(R.purge_empty(t["epidemiology"]),
                                                 t["location_index"]), "county")

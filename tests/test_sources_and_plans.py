@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import GEO_COLS, reporting_tables, text_schema, write
 from martkit.operators import reporting as R
+from martkit.plans import analytics
 from martkit.plans import reporting as P
 from martkit.sources import storage
 from martkit.sources.tables import MissingColumnsError, check_required, read_text_csv
@@ -176,3 +177,10 @@ def test_the_newest_complete_export_is_current(spark, tmp_path):
     write(spark, tables, "geography", [("AA", "1", "2", None, None)], text_schema(GEO_COLS))  # changed input
     P.report_export(spark, tables)
     assert storage.is_published(spark, first) and storage.current_run(spark, "report_export") not in (first, None)
+
+
+@pytest.mark.parametrize("job", [P.summaries_without_profile, P.level_consistency, P.incidence_per_100k,
+                                 analytics.fatality_vs_senior_share, analytics.fatality_senior_regression])
+def test_the_daily_feed_is_scanned_once(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert plan.count("new_confirmed") == 1
