@@ -123,3 +123,16 @@ def test_nearest_others_equal_a_comparison_of_all_points(spark):
         others = sorted((sum((a - b) ** 2 for a, b in zip(at, p[2:])), p[1]) for p in points
                         if p[0] == kind and p[1] != key)[:5]
         assert found.get(key, {}) == {i + 1: name for i, (_, name) in enumerate(others)}
+
+
+def test_nearest_others_look_into_every_block_that_may_hold_them(spark):
+    rng = random.Random(8)
+    points = [("a", f"p{i:03}", *(int(rng.gauss(middle, 30 + middle // 9)) + 200 for _ in range(2)))
+              for i, middle in enumerate([90, 300, 900] * 100)]
+    table = spark.createDataFrame([(*p, p[1]) for p in points], "kind string, id string, x bigint, y bigint, name string")
+    found = {}
+    for r in nearest_others(table, "kind", "id", ["x", "y"], "name", 6, block_size=16).collect():
+        found.setdefault(r.id, {})[r.place] = r.name
+    for _, key, x, y in points:
+        others = sorted(((x - p[2]) ** 2 + (y - p[3]) ** 2, p[1]) for p in points if p[1] != key)[:6]
+        assert found[key] == {i + 1: name for i, (_, name) in enumerate(others)}
