@@ -53,18 +53,23 @@ def corrected_counts(feed: DataFrame, measures: Sequence[str]) -> DataFrame:
     running total of ``corrected`` never exceeds a later running total of ``reported``, nor falls
     below 0.  Cells that are no signed integer are ignored.
     """
-    cells = feed.select("location_key", C.parse_date("date").alias("date"), F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), C.signed_count(m).alias("n")) for m in measures])).alias("cell"))
-    days = (cells.select("location_key", "cell.measure", "date", "cell.n").dropna()
-            .groupBy("location_key", "measure", "date").agg(
-                (F.greatest(F.max("n"), F.lit(0)) + F.least(F.min("n"), F.lit(0))).alias("reported")))
-    by_date = Window.partitionBy("location_key", "measure").orderBy("date")
-    later = by_date.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    total = F.sum(F.col("reported").cast("decimal(28,0)")).over(by_date)
-    reached = F.greatest(F.min("total").over(later), F.lit(0))
-    return (days.withColumn("total", total).withColumn("reached", reached)
+    cells = feed.select("location_key", C.parse_date("date").alias("date"), *[
+        C.signed_count(m).alias(f"n{i}") for i, m in enumerate(measures)])
+    # NULL where no cell counts, which greatest() and least() alone would read as 0.
+    days = cells.where(F.col("date").isNotNull()).groupBy("location_key", "date").agg(*[
+        F.when(F.max(f"n{i}").isNotNull(), F.greatest(F.max(f"n{i}"), F.lit(0)) + F.least(F.min(f"n{i}"), F.lit(0)))
+        .alias(f"n{i}") for i in range(len(measures))])
+    reported = days.repartition("location_key").select("location_key", "date", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"n{i}").alias("reported")) for i, m in enumerate(measures)]))
+    ).where(F.col("reported").isNotNull())
+    history = Window.partitionBy("location_key", "measure")
+    # The smallest total of all later dates is a running minimum from the last date backwards.
+    backwards = history.orderBy(F.desc("date"))
+    total = F.sum(F.col("reported").cast("decimal(28,0)")).over(history.orderBy("date"))
+    reached = F.greatest(F.min("total").over(backwards), F.lit(0))
+    return (reported.withColumn("total", total).withColumn("reached", reached)
             .select("location_key", "measure", "date", "reported",
-                    (F.col("reached") - F.lag("reached", 1, 0).over(by_date)).cast("long").alias("corrected")))
+                    (F.col("reached") - F.lead("reached", 1, 0).over(backwards)).cast("long").alias("corrected")))
 
 
 def cut_points(values: np.ndarray, shortest: int, price: float) -> list[int]:

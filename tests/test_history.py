@@ -72,3 +72,9 @@ def test_planted_changes_are_found_and_flat_histories_left_alone(spark):
     assert [(k, d) for k, d, *_ in found] == [("jumps", day(80)), ("jumps", day(140))]
     assert np.allclose([r[2:] for r in found], [(planted[:40].mean(), planted[40:70].mean()),
                                                 (planted[40:70].mean(), planted[70:].mean())])
+
+
+def test_corrections_look_ahead_without_reading_each_later_date_again(spark):
+    feed = spark.createDataFrame([("A", "2021-01-01", "5")], "location_key string, date string, new_confirmed string")
+    plan = H.corrected_counts(feed, ["new_confirmed"])._jdf.queryExecution().executedPlan().toString()
+    assert "currentrow$()" in plan.lower() and "unboundedfollowing" not in plan.lower()
