@@ -121,6 +121,16 @@ def test_bucketed_layout_joins_without_exchange(spark, data_root):
     assert "Exchange hashpartitioning" not in plan or "BroadcastHashJoin" in plan
 
 
+def test_repeated_days_move_once_and_differ_in_any_cell(spark, scratch):
+    names = ["location_key", "date", "new_confirmed", "new_deceased"]
+    rows = [("A", "d", "1", "23"), ("A", "d", "12", "3"), ("A", "d", "12", "3"), ("A", None, None, "1"), ("A", None, "1", None),
+            ("A", None, "", "1"), ("A", None, "-", "1"), ("B", "d", "1", "1"), ("C", "d", None, None), ("C", "d", None, None)]
+    spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).write.parquet(f"{scratch}/epidemiology.parquet")
+    found = P.duplicate_fact_rows(spark, scratch)
+    assert sorted(map(tuple, found.collect()), key=str) == [("A", "d", 3, 2), ("A", None, 4, 4), ("C", "d", 2, 1)]
+    assert plan_text(P.duplicate_fact_rows(spark, scratch)).count("Exchange hashpartitioning") == 1
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
