@@ -121,6 +121,16 @@ def test_bucketed_layout_joins_without_exchange(spark, data_root):
     assert "Exchange hashpartitioning" not in plan or "BroadcastHashJoin" in plan
 
 
+def test_bucketed_layout_deals_rows_out_before_sorting_them(spark, data_root, scratch):
+    for name in ("location_index", "geography", "demographics", "epidemiology"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(5).write.parquet(f"{scratch}/{name}.parquet")
+    P.keyed_location_layout(spark, scratch)
+    digest, _ = storage.input_files(spark, [f"{scratch}/{n}.parquet" for n in ("location_index", "geography", "demographics", "epidemiology")])
+    stored = spark.table(f"keyed_epidemiology_{digest}")
+    assert len(stored.inputFiles()) <= 8  # one file for each bucket, not one for each bucket and input file
+    assert stored.count() == spark.read.parquet(f"{scratch}/epidemiology.parquet").count()
+
+
 def test_repeated_days_move_once_and_differ_in_any_cell(spark, scratch):
     names = ["location_key", "date", "new_confirmed", "new_deceased"]
     rows = [("A", "d", "1", "23"), ("A", "d", "12", "3"), ("A", "d", "12", "3"), ("A", None, None, "1"), ("A", None, "1", None),
